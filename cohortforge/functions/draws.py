@@ -68,6 +68,33 @@ def gamma(seed: int, tag: str, keys: Sequence, shape, scale, trials: int = 8) ->
     return F.coalesce(*picks, a) * th
 
 
+def add_gamma(df, name: str, seed: int, tag: str, keys: Sequence, shape, scale, trials: int = 8):
+    """df with a Gamma(shape, scale) column, built in stages.
+
+    Shape and scale may be per-row Columns. Staging the trial terms through
+    their own columns keeps each subexpression computed once (adjacent
+    projections are not merged when that would repeat costly work), which
+    keeps the generated code small."""
+    a = shape if isinstance(shape, Column) else F.lit(float(shape))
+    th = scale if isinstance(scale, Column) else F.lit(float(scale))
+    tmp = f"_g_{name}"
+    d = df.withColumns({f"{tmp}_a": a, f"{tmp}_th": th})
+    d = d.withColumns({f"{tmp}_d": F.col(f"{tmp}_a") - 1.0 / 3.0})
+    d = d.withColumns({f"{tmp}_c": 1.0 / F.sqrt(9.0 * F.col(f"{tmp}_d"))})
+    zs = {f"{tmp}_z{t}": normal(seed, f"{tag}#g{t}", keys) for t in range(trials)}
+    us = {f"{tmp}_u{t}": uniform(seed, f"{tag}#u{t}", keys) for t in range(trials)}
+    d = d.withColumns({**zs, **us})
+    dd, cc = F.col(f"{tmp}_d"), F.col(f"{tmp}_c")
+    d = d.withColumns({f"{tmp}_v{t}": F.pow(1.0 + cc * F.col(f"{tmp}_z{t}"), 3) for t in range(trials)})
+    picks = []
+    for t in range(trials):
+        z, u, v = F.col(f"{tmp}_z{t}"), F.col(f"{tmp}_u{t}"), F.col(f"{tmp}_v{t}")
+        ok = (v > 0) & (F.log(u) < 0.5 * z * z + dd - dd * v + dd * F.log(F.greatest(v, F.lit(1e-300))))
+        picks.append(F.when(ok, dd * v))
+    d = d.withColumn(name, F.coalesce(*picks, F.col(f"{tmp}_a")) * F.col(f"{tmp}_th"))
+    return d.drop(*[c for c in d.columns if c.startswith(tmp + "_")])
+
+
 def choice(u: Column, options: Sequence[tuple[str, float]]) -> Column:
     """Pick a label by cumulative probability thresholds on a uniform."""
     out = None
