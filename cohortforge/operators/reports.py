@@ -356,19 +356,75 @@ def correlation_pairs(columns: list[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
 
 
-def pair_stats_columns(columns: list[str], prefix: str = "") -> list[Column]:
-    """For every pair: count of rows with both present, and the sums needed
-    for Pearson's r, all in one aggregation pass."""
+def pairwise_pearson(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(col_a, col_b, n, r) for every pair a before b, over rows where both
+    are present (NaN counts as missing); r is null below two rows or when
+    either side is constant over those rows.
+
+    Pairwise-complete sums for all pairs come from one Gram matrix of the
+    vector [x, m, x*x] per row, where m marks a present value and x is the
+    value (0 when missing): e.g. the count of rows with both a and b is
+    sum(m_a m_b) and the sum of a over those rows is sum(x_a m_b). MLlib
+    builds that matrix in one pass with tree aggregation; it is (3 columns)^2
+    numbers, independent of the row count. Columns are shifted by their
+    means first (a shift leaves r unchanged) to keep precision."""
+    import math
+
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    cols = list(columns)
+    pairs = correlation_pairs(cols)
+    spark = df.sparkSession
+    schema = "col_a string, col_b string, n bigint, r double"
+    if not pairs:
+        return spark.createDataFrame([], schema)
+    x = {c: F.col(c).cast("double") for c in cols}
+    clean = df.select(*[F.when(x[c].isNull() | F.isnan(x[c]), F.lit(None).cast("double")).otherwise(x[c]).alias(c)
+                        for c in cols])
+    means = clean.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shift = {c: float(means[c]) if means[c] is not None else 0.0 for c in cols}
+    d = len(cols)
+    parts = []
+    for i, c in enumerate(cols):
+        parts.append(F.coalesce(F.col(c) - shift[c], F.lit(0.0)).alias(f"x{i}"))
+    for i, c in enumerate(cols):
+        parts.append(F.col(c).isNotNull().cast("double").alias(f"m{i}"))
+    for i, c in enumerate(cols):
+        parts.append(F.coalesce((F.col(c) - shift[c]) * (F.col(c) - shift[c]), F.lit(0.0)).alias(f"q{i}"))
+    names = [f"{k}{i}" for k in "xmq" for i in range(d)]
+    vec = VectorAssembler(inputCols=names, outputCol="v").transform(clean.select(*parts)).select("v")
+    summary = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")).first()["s"]
+    n_rows = int(summary["count"])
+    if n_rows == 0:
+        return spark.createDataFrame([(a, b, 0, None) for a, b in pairs], schema)
+    mean = [float(v) for v in summary["mean"].toArray()]
+    sd = [math.sqrt(max(v, 0.0)) for v in summary["variance"].toArray()]
+    corr = Correlation.corr(vec, "v").first()[0].toArray() if n_rows > 1 else None
+
+    def gram(i, j):
+        """sum over rows of v_i v_j, from the moments."""
+        cov = 0.0
+        if corr is not None and sd[i] > 0 and sd[j] > 0 and not math.isnan(corr[i][j]):
+            cov = corr[i][j] * sd[i] * sd[j] * (n_rows - 1)
+        return cov + n_rows * mean[i] * mean[j]
+
     out = []
-    for a, b in correlation_pairs(columns):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        out += [
-            F.regr_count(y, x).alias(f"{prefix}n__{a}__{b}"),
-            F.regr_sxy(y, x).alias(f"{prefix}sxy__{a}__{b}"),
-            F.regr_sxx(y, x).alias(f"{prefix}sxx__{a}__{b}"),
-            F.regr_syy(y, x).alias(f"{prefix}syy__{a}__{b}"),
-        ]
-    return out
+    for ia, a in enumerate(cols):
+        for ib in range(ia + 1, d):
+            b = cols[ib]
+            n = gram(d + ia, d + ib)
+            sa, sb = gram(ia, d + ib), gram(d + ia, ib)
+            saa, sbb = gram(2 * d + ia, d + ib), gram(d + ia, 2 * d + ib)
+            sab = gram(ia, ib)
+            nn = int(round(n))
+            r = None
+            if nn >= 2:
+                vaa, vbb = saa - sa * sa / n, sbb - sb * sb / n
+                if vaa > 1e-9 * saa and vbb > 1e-9 * sbb:
+                    r = float(max(-1.0, min(1.0, (sab - sa * sb / n) / math.sqrt(vaa * vbb))))
+            out.append((a, b, nn, r))
+    return spark.createDataFrame(out, schema)
 
 
 def safe_r(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
@@ -377,14 +433,7 @@ def safe_r(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    one = df.agg(*pair_stats_columns(columns))
-    items = []
-    for a, b in correlation_pairs(columns):
-        n = F.col(f"n__{a}__{b}")
-        r = safe_r(F.col(f"sxy__{a}__{b}"), F.col(f"sxx__{a}__{b}"), F.col(f"syy__{a}__{b}"), n)
-        items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                              n.cast("bigint").alias("n"), r.alias("r")))
-    return one.select(F.inline(F.array(*items)))
+    return pairwise_pearson(df, columns)
 
 
 def batch_statistics(df: DataFrame) -> DataFrame:
