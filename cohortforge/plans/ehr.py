@@ -47,3 +47,27 @@ def ehr_patient_core(spark, data_dir):
 
 def standardize_schema(spark, data_dir):
     return _standardize(ehr_patient_core(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the
+# utilization counts; the test suite compares the job with it.
+EHR_UTILIZATION_COUNTS_SQL = """
+WITH ids AS (SELECT DISTINCT id AS patient_id FROM ehr_patients),
+pr AS (SELECT patient, count(*) AS n FROM ehr_procedures GROUP BY patient),
+md AS (SELECT patient, count(*) AS n FROM ehr_medications GROUP BY patient),
+en AS (
+    SELECT patient, count(DISTINCT encounter) AS n FROM (
+        SELECT patient, encounter FROM ehr_conditions
+        UNION ALL SELECT patient, encounter FROM ehr_procedures
+        UNION ALL SELECT patient, encounter FROM ehr_medications
+    ) GROUP BY patient
+)
+SELECT ids.patient_id,
+       CAST(COALESCE(pr.n, 0) AS BIGINT) AS num_procedures,
+       CAST(COALESCE(md.n, 0) AS BIGINT) AS num_medications,
+       CAST(COALESCE(en.n, 0) AS BIGINT) AS num_encounters
+FROM ids
+LEFT JOIN pr ON pr.patient = ids.patient_id
+LEFT JOIN md ON md.patient = ids.patient_id
+LEFT JOIN en ON en.patient = ids.patient_id
+"""

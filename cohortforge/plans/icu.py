@@ -123,3 +123,60 @@ def approx_subjects_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.groupBy("label").agg(
         F.approx_count_distinct("subject_id", 0.01).cast("bigint").alias("subjects_approx")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# some of the jobs above return; the test suite compares the jobs with it.
+
+ICU_STAY_TOTALS_SQL = """
+SELECT p.subject_id,
+       CAST(COALESCE(round_even(s.micros / 86400000000.0 * 10, 0) / 10, 0.0) AS DOUBLE) AS icu_los_days,
+       CAST(CASE WHEN s.n > 0 THEN 1 ELSE 0 END AS INTEGER) AS has_icu_stay
+FROM icu_patients p
+LEFT JOIN (
+    SELECT subject_id, count(*) AS n,
+           sum(CASE WHEN intime IS NULL OR outtime IS NULL THEN 0
+                    ELSE greatest(epoch_us(outtime) - epoch_us(intime), 0) END) AS micros
+    FROM icu_stays GROUP BY subject_id
+) s USING (subject_id)
+"""
+
+ICU_UTILIZATION_COUNTS_SQL = """
+SELECT p.subject_id,
+       CAST(COALESCE(pr.n, 0) AS BIGINT) AS num_procedures,
+       CAST(COALESCE(rx.n, 0) AS BIGINT) AS num_medications,
+       CAST(COALESCE(ad.n, 0) AS BIGINT) AS num_admissions
+FROM icu_patients p
+LEFT JOIN (SELECT subject_id, count(*) AS n FROM icu_procedures GROUP BY subject_id) pr USING (subject_id)
+LEFT JOIN (SELECT subject_id, count(*) AS n FROM icu_prescriptions GROUP BY subject_id) rx USING (subject_id)
+LEFT JOIN (SELECT subject_id, count(*) AS n FROM icu_admissions GROUP BY subject_id) ad USING (subject_id)
+"""
+
+LATEST_ADMISSION_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY admittime DESC, hadm_id ASC) AS rn
+    FROM icu_admissions WHERE admittime IS NOT NULL
+), latest AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT p.subject_id, a.hadm_id,
+       CAST(CASE WHEN a.hadm_id IS NULL THEN 3.0
+                 WHEN a.dischtime IS NULL THEN 0.0
+                 ELSE round_even(greatest(epoch_us(a.dischtime) - epoch_us(a.admittime), 0)
+                                 / 86400000000.0 * 10, 0) / 10 END AS DOUBLE) AS hospital_los_days,
+       CASE WHEN a.admission_type = 'URGENT' AND a.hadm_id IS NOT NULL THEN 'Urgent'
+            WHEN a.admission_type = 'ELECTIVE' AND a.hadm_id IS NOT NULL THEN 'Elective'
+            ELSE 'Emergency' END AS admission_type,
+       CAST(CASE WHEN a.hadm_id IS NOT NULL AND a.admission_type IN ('URGENT', 'ELECTIVE') THEN 0 ELSE 1 END
+            AS INTEGER) AS emergency_admission,
+       CASE WHEN a.hadm_id IS NULL THEN 'Medicare'
+            WHEN a.insurance IN ('Medicare', 'Medicaid', 'Private', 'Government', 'Self Pay') THEN a.insurance
+            ELSE 'Private' END AS insurance,
+       CASE WHEN a.hadm_id IS NULL THEN 'Unknown' ELSE a.ethnicity END AS ethnicity
+FROM icu_patients p LEFT JOIN latest a ON a.subject_id = p.subject_id
+"""
+
+FILTER_ADMISSION_DATES_SQL = """
+SELECT row_id, subject_id, hadm_id, admittime FROM icu_admissions
+WHERE admittime IS NOT NULL
+  AND admittime >= TIMESTAMPTZ '2150-01-01 00:00:00+00'
+  AND admittime <= TIMESTAMPTZ '2160-12-31 23:59:59.999999+00'
+"""

@@ -87,3 +87,41 @@ def age_los_histogram(spark, data_dir):
 
 def training_features(spark, data_dir):
     return _features(E.clean_rows(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for two of the
+# jobs above; the test suite compares the jobs with it.
+
+NORMALIZE_SYNTHETIC_COLUMNS_SQL = """
+SELECT batch_id, CAST(age AS DOUBLE) AS age, upper(gender) AS gender,
+       CAST(hospital_los_days AS DOUBLE) AS hospital_los_days, CAST(icu_los_days AS DOUBLE) AS icu_los_days,
+       CASE WHEN has_icu_stay IS NULL THEN NULL ELSE has_icu_stay <> 0 END AS has_icu_stay,
+       CASE WHEN mortality IS NULL THEN NULL ELSE mortality <> 0 END AS mortality,
+       CASE WHEN emergency_admission IS NULL THEN NULL ELSE emergency_admission <> 0 END AS emergency_admission,
+       CASE WHEN high_complexity IS NULL THEN NULL ELSE high_complexity <> 0 END AS high_complexity
+FROM synthetic_extract
+"""
+
+FLAGS_TO_LABELS_SQL = """
+SELECT batch_id, primary_diagnosis,
+       CASE WHEN len(picked) > 0 THEN picked
+            WHEN primary_diagnosis IN ('DIABETES', 'CARDIOVASCULAR', 'HYPERTENSION', 'RENAL', 'RESPIRATORY',
+                                       'SEPSIS', 'NEUROLOGICAL', 'TRAUMA', 'CANCER', 'OTHER')
+                 THEN [primary_diagnosis]
+            ELSE ['OTHER'] END AS labels
+FROM (
+    SELECT *, list_filter([
+        CASE WHEN coalesce(has_cancer, 0) > 0.5 THEN 'CANCER' END,
+        CASE WHEN coalesce(has_cardiovascular, 0) > 0.5 THEN 'CARDIOVASCULAR' END,
+        CASE WHEN coalesce(has_diabetes, 0) > 0.5 THEN 'DIABETES' END,
+        CASE WHEN coalesce(has_hypertension, 0) > 0.5 THEN 'HYPERTENSION' END,
+        CASE WHEN coalesce(has_neurological, 0) > 0.5 THEN 'NEUROLOGICAL' END,
+        CASE WHEN coalesce(has_other, 0) > 0.5 THEN 'OTHER' END,
+        CASE WHEN coalesce(has_renal, 0) > 0.5 THEN 'RENAL' END,
+        CASE WHEN coalesce(has_respiratory, 0) > 0.5 THEN 'RESPIRATORY' END,
+        CASE WHEN coalesce(has_sepsis, 0) > 0.5 THEN 'SEPSIS' END,
+        CASE WHEN coalesce(has_trauma, 0) > 0.5 THEN 'TRAUMA' END
+    ], lambda x: x IS NOT NULL) AS picked
+    FROM synthetic_extract
+)
+"""
