@@ -142,3 +142,20 @@ def approx_age_quantiles(spark, data_dir):
     g = long.groupBy("source", "column_name").agg(F.percentile_approx("v", probs, 1000).alias("q"))
     return g.select("source", "column_name",
                     *[F.col("q")[i].alias(n) for i, n in enumerate(["q01", "q25", "q50", "q75", "q99"])])
+
+
+def cohort_export_csv(spark, data_dir):
+    """Write the cleaned table as a CSV folder and read it back."""
+    out = os.path.join(work_dir(spark, "cohort_export_csv"), "patients_csv")
+    E.write_patients_csv(clean(spark, data_dir), out)
+    return E.read_patients_csv(spark, out)
+
+
+def cohort_export_json(spark, data_dir):
+    """Write the cleaned table as JSON records and read the records back."""
+    from ..operators.patient import PATIENT_DDL
+
+    out = os.path.join(work_dir(spark, "cohort_export_json"), "patients_json")
+    E.write_patients_json(clean(spark, data_dir), out)
+    back = spark.read.schema(PATIENT_DDL).json(out)
+    return back.select("patient_id", "age", "diagnoses", "hospital_los_days", "icu_los_days", "gender")

@@ -83,3 +83,40 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """cohort_extract cleaned, as a lazy plan."""
     clean, _ = split_clean(read_cohort_extract(spark, data_dir))
     return clean
+
+
+# --- CSV and JSON exchange --------------------------------------------------
+
+# How a null cell is spelled in exported CSV.
+NULL_MARK = "\\N"
+
+
+
+def write_patients_csv(df: DataFrame, path: str) -> None:
+    """Write a patient table as CSV with a header; the label set becomes
+    JSON text in one quoted cell. Values with commas, quotes or line breaks
+    are quoted; an empty string is written as "" and a null as the usual
+    text-export marker \\N, so the two stay distinct (a text value that is
+    exactly \\N reads back as null)."""
+    out = df.withColumn("diagnoses", X.labels_json("diagnoses"))
+    (out.write.option("header", "true").option("escape", '"').option("quote", '"')
+     .option("nullValue", NULL_MARK).option("emptyValue", '""').csv(path))
+
+
+def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a patient CSV folder with the declared schema and parse the
+    label set again."""
+    text_schema = ", ".join(f"{c} {'string' if c == 'diagnoses' else t}" for c, t in PATIENT_SCHEMA)
+    raw = (spark.read.schema(text_schema).option("header", "true").option("escape", '"').option("quote", '"')
+           .option("multiLine", "true").option("nullValue", NULL_MARK).option("emptyValue", "").csv(path))
+    return raw.withColumn("diagnoses", F.from_json("diagnoses", "array<string>"))
+
+
+def write_patients_json(df: DataFrame, path: str, digits: int = 2) -> None:
+    """One JSON object per row with every column present (nulls as null),
+    label sets as arrays and doubles rounded half to even."""
+    from pyspark.sql.types import DoubleType
+
+    rounded = df.withColumns({f.name: F.bround(F.col(f.name), digits) for f in df.schema.fields
+                              if isinstance(f.dataType, DoubleType)})
+    rounded.write.option("ignoreNullFields", "false").json(path)
