@@ -107,7 +107,7 @@ def fit(features: DataFrame, seed: int = 42, n_bins: int = 20) -> Model:
     row = features.agg(*aggs).first()
     # Cut points: at most n_bins - 1 per column.
     cuts = {c: sorted({float(x) for x in (row[c] or [])}) for c in BINNED}
-    d = binned(features, cuts)
+    d = binned(features, cuts).persist()
 
     items = []
     for node, parents in GRAPH:
@@ -126,6 +126,7 @@ def fit(features: DataFrame, seed: int = 42, n_bins: int = 20) -> Model:
         F.struct(F.lit(c).alias("column"), F.col(f"{c}_bin").alias("bin"), F.col(c).cast("double").alias("v"))
         for c in BINNED]))).groupBy("column", "bin").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
 
+    d.unpersist()
     m = Model(cuts=cuts)
     for r in sorted(rows, key=lambda r: (r["node"], r["pk"] or "", r["value"])):
         target = m.marginal.setdefault(r["node"], []) if r["pk"] is None else \
@@ -187,7 +188,9 @@ def _pick(dist: Column, u: Column) -> Column:
 
 
 def _value(c: Column) -> Column:
-    return F.when(c == NULL, F.lit(None).cast("string")).otherwise(c)
+    # nullif names c once, so later nodes that key on this column do not
+    # copy its lookup expression twice.
+    return F.nullif(c, F.lit(NULL))
 
 
 FEATURE_OUTPUT = [
