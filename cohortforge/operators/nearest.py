@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import draws
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 
 
 def _vec(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -66,8 +66,7 @@ def dcr_per_row(real: DataFrame, synth: DataFrame, cols: Sequence[str], seed: in
                 exact: bool = True, probe: int = 4) -> DataFrame:
     """One row per distinct synthetic vector: (_w multiplicity, dcr)."""
     checkpoint_root(real.sparkSession)
-    real = real.persist()  # read by the scaling, pivot and cluster steps below
-    rz, sz, names = standardize(real, synth, cols)
+    rz, sz, names = standardize(materialize(real.select(*cols)), synth, cols)
     # Pivots: the K real rows with the smallest keyed draw (a bounded top-K).
     pv_rows = (rz.withColumn("_u", draws.uniform(seed, "pivot", names)).orderBy("_u").limit(pivots)
                .select(*names).collect())
@@ -85,7 +84,7 @@ def dcr_per_row(real: DataFrame, synth: DataFrame, cols: Sequence[str], seed: in
         return F.array(*[F.struct(pd[k].alias("d"), F.lit(k).alias("k")) for k in range(K)])
 
     ra = pivot_dists(rz).withColumn("_near", F.array_min(by_distance(F.col("_pd"))))
-    ra = ra.select(*names, F.col("_near.k").alias("_k"), F.col("_near.d").alias("_r")).persist()
+    ra = materialize(ra.select(*names, F.col("_near.k").alias("_k"), F.col("_near.d").alias("_r")))
     radius = {row["_k"]: row["R"] for row in ra.groupBy("_k").agg(F.max("_r").alias("R")).collect()}
     radius_map = F.create_map(*[x for k in range(K) for x in (F.lit(k), F.lit(float(radius.get(k, 0.0))))])
 
@@ -94,13 +93,13 @@ def dcr_per_row(real: DataFrame, synth: DataFrame, cols: Sequence[str], seed: in
     syn = pivot_dists(syn).withColumn("_ub", F.array_min("_pd"))
     # Written to the checkpoint folder: both passes reuse it, and a lost
     # executor does not send the search back to the scan.
-    syn = syn.persist().checkpoint(eager=True)
+    syn = materialize(syn)
 
     # Ring width: about the typical bound, so a probe spans a few rings.
     w = syn.agg(F.percentile_approx("_ub", 0.5, 1000).alias("w")).first()["w"] or 1.0
     w = max(float(w) / 2.0, 1e-6)
     rk = ra.withColumn("_bin", F.floor(F.col("_r") / w).cast("bigint"))
-    rk = rk.select(*[F.col(c).alias("r_" + c) for c in names], "_k", "_r", "_bin").persist().checkpoint(eager=True)
+    rk = materialize(rk.select(*[F.col(c).alias("r_" + c) for c in names], "_k", "_r", "_bin"))
 
     def probe_pass(cands: DataFrame, ub: str) -> DataFrame:
         """Best distance per synthetic row over the probed rings."""
@@ -126,7 +125,7 @@ def dcr_per_row(real: DataFrame, synth: DataFrame, cols: Sequence[str], seed: in
     if not exact:
         return s1.select("_w", F.col("_ub1").alias("dcr"))
 
-    s1 = s1.drop("_best").persist().checkpoint(eager=True)
+    s1 = materialize(s1.drop("_best"))
     reach = F.array_compact(F.array(*[
         F.when(F.col("_pd")[k] - F.col("_ub1") <= F.lit(float(radius.get(k, 0.0))),
                F.struct(F.col("_pd")[k].alias("d"), F.lit(k).alias("k"))) for k in range(K)]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import draws
 from ..functions import exprs as X
 from ..functions import vocab
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 
 DEFAULT_BUCKETS = 4096
 
@@ -183,7 +183,7 @@ def balance_to_target(df: DataFrame, size: int, seed: int, targets=None, buckets
     ranked = rank_by_uniform(cand.withColumn("_lim", F.col("_quota")), "_u", ["_t"], ["patient_id"],
                              buckets, "_r", limit_col="_lim")
     chosen = ranked.where(F.col("_r") <= F.col("_quota")).select(*cols).dropDuplicates(["patient_id"])
-    chosen = chosen.checkpoint(eager=True)
+    chosen = materialize(chosen)
     got = chosen.count()
     if got >= size:
         return sample_exact(chosen, size, seed, ["patient_id"], buckets)

@@ -23,7 +23,7 @@ from ..operators import synth as G
 from ..operators import utility as U
 from ..operators.cohort import CohortSpec, filter_cohort
 from ..operators.patient import training_features
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources import extract as E
 from .cohort import EXAMPLE_SPEC
 
@@ -31,7 +31,9 @@ SEED = 42
 
 
 def real_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_features(E.clean_rows(spark, data_dir))
+    """The cleaned export as feature rows, written once to the checkpoint
+    folder: every metric reads it several times."""
+    return materialize(training_features(E.clean_rows(spark, data_dir)))
 
 
 def fit_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[G.Model, DataFrame]:
@@ -69,9 +71,10 @@ def generate_cohort(spark: SparkSession, model: G.Model, n: int, spec: CohortSpe
     back when the spec is rare."""
     start, want, kept, drawn, accepted = 0, n, [], 0, 0
     for _ in range(rounds + 1):
-        rows = G.sample(spark, model, want, start=start)
-        fit = filter_cohort(R.repair_synthetic(rows), spec)
-        fit = fit.checkpoint(eager=True)
+        # Written before filtering: a filter pushed below the sampling
+        # projections would inline every drawn column into its condition.
+        rows = materialize(R.repair_synthetic(G.sample(spark, model, want, start=start)))
+        fit = filter_cohort(rows, spec)
         got = fit.count()
         kept.append(fit)
         drawn += want
@@ -110,7 +113,7 @@ def synth_self_check(spark, data_dir, n: int = 1000):
     constraints and the perturbation, compare again; save the figures next
     to the model and return them as (stage, metric, column_name, value)."""
     model, feats = fit_model(spark, data_dir)
-    rows = G.sample(spark, model, n).drop("row_id", "diagnoses").checkpoint(eager=True)
+    rows = materialize(G.sample(spark, model, n).drop("row_id", "diagnoses"))
     before = _figures(feats, rows, "sampled")
     adjusted = R.perturb_numeric(R.clinical_constraints(rows, SEED), SEED).drop("_rk")
     after = _figures(feats, adjusted, "constrained_perturbed")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster session should carry for these jobs: UTC wall clock so
 # timestamps turn into the same dates everywhere, adaptive execution for
@@ -62,3 +62,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df to the shared checkpoint folder and return it read from
+    there: later steps reuse it without recomputing its plan, and a lost
+    executor does not send them back to the source. The rows are cached
+    only while the checkpoint is written, so it is computed once."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
