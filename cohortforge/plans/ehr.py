@@ -71,3 +71,19 @@ LEFT JOIN pr ON pr.patient = ids.patient_id
 LEFT JOIN md ON md.patient = ids.patient_id
 LEFT JOIN en ON en.patient = ids.patient_id
 """
+
+EHR_DEMOGRAPHICS_SQL = """
+WITH b AS (
+    SELECT *, greatest(2025 - year(birthdate)
+                       - CASE WHEN 1 < month(birthdate) OR (1 = month(birthdate) AND 1 < day(birthdate))
+                              THEN 1 ELSE 0 END, 0) AS age
+    FROM ehr_patients
+)
+SELECT id AS patient_id, CAST(age AS INTEGER) AS age,
+       lower(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) AS gender, ethnicity,
+       CAST(deathdate IS NOT NULL AS INTEGER) AS mortality,
+       CASE WHEN age < 40 THEN 'young_adult' WHEN age < 65 THEN 'middle_aged'
+            WHEN age < 80 THEN 'elderly' ELSE 'very_elderly' END AS age_group,
+       'synthea' AS source
+FROM b WHERE age BETWEEN 18 AND 100
+"""

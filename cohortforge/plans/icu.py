@@ -180,3 +180,21 @@ WHERE admittime IS NOT NULL
   AND admittime >= TIMESTAMPTZ '2150-01-01 00:00:00+00'
   AND admittime <= TIMESTAMPTZ '2160-12-31 23:59:59.999999+00'
 """
+
+ICU_DEMOGRAPHICS_SQL = """
+WITH a AS (
+    SELECT subject_id, dob, dod, gender, COALESCE(dod, TIMESTAMPTZ '2211-01-01 00:00:00+00') AS e
+    FROM icu_patients WHERE dob IS NOT NULL
+), b AS (
+    SELECT *, greatest(year(e) - year(dob)
+                       - CASE WHEN month(e) < month(dob) OR (month(e) = month(dob) AND day(e) < day(dob))
+                              THEN 1 ELSE 0 END, 0) AS age
+    FROM a
+)
+SELECT subject_id, CAST(age AS INTEGER) AS age, lower(gender) AS gender,
+       CAST(dod IS NOT NULL AS INTEGER) AS mortality,
+       CASE WHEN age < 40 THEN 'young_adult' WHEN age < 65 THEN 'middle_aged'
+            WHEN age < 80 THEN 'elderly' ELSE 'very_elderly' END AS age_group,
+       'mimic' AS source
+FROM b WHERE age BETWEEN 18 AND 100
+"""

@@ -21,6 +21,8 @@ CASES = [
      ["ehr_patients", "ehr_procedures", "ehr_medications", "ehr_conditions"]),
     (synthetic.normalize_synthetic_columns, synthetic.NORMALIZE_SYNTHETIC_COLUMNS_SQL, ["synthetic_extract"]),
     (synthetic.flags_to_labels, synthetic.FLAGS_TO_LABELS_SQL, ["synthetic_extract"]),
+    (icu.icu_demographics, icu.ICU_DEMOGRAPHICS_SQL, ["icu_patients"]),
+    (ehr.ehr_demographics, ehr.EHR_DEMOGRAPHICS_SQL, ["ehr_patients"]),
 ]
 
 
