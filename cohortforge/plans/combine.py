@@ -13,7 +13,7 @@ from ..operators import icu as IC
 from ..operators import sampling as S
 from ..operators.cohort import dedupe_rows
 from ..operators.patient import PATIENT_COLUMNS, derive_metrics, standardize_schema
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources import extract as E
 from ..sources import tables as T
 
@@ -112,7 +112,8 @@ def sample_patients(spark, data_dir):
 
 
 def resample_to_size(spark, data_dir):
-    c = E.clean_rows(spark, data_dir).select("patient_id", "age", "diagnoses")
+    # Read three times (count, index, draw join): written once.
+    c = materialize(E.clean_rows(spark, data_dir).select("patient_id", "age", "diagnoses"))
     n = 2 * c.count()
     return S.resample_to_size(c, n, SEED, ["patient_id"])
 
@@ -123,6 +124,7 @@ def shuffle_age_within_group(spark, data_dir):
 
 
 def balance_to_target(spark, data_dir):
-    c = E.clean_rows(spark, data_dir)
+    # Read by the size count, the pools, the exact counts and the top-up: written once.
+    c = materialize(E.clean_rows(spark, data_dir))
     size = max(1, c.count() // 2)
     return S.balance_to_target(c, size, SEED)
