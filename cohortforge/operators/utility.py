@@ -2,8 +2,8 @@
 predict the real outcome as well as one trained on real rows?
 
 Both models are MLlib random forests, trained and scored on the executors;
-the split of the real rows is a keyed draw on the patient id, so it does not
-depend on partitioning.
+the real rows are split by a keyed draw on the patient id (the smallest
+draws are held out), so the split does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import draws, vocab
+from ..functions import vocab
+from .sampling import sample_exact
 
 FEATURES = ["age", "hospital_los_days", "icu_los_days", "comorbidity_score", "num_diagnoses",
             *vocab.FLAG_COLUMNS]
@@ -37,11 +38,14 @@ def mortality_utility(real: DataFrame, synth: DataFrame, seed: int = 42, trees:
     """One row: held-out real rows, accuracy and weighted F1 of the real-
     and synthetic-trained forests, and their mean ratio."""
     spark = real.sparkSession
-    r = model_rows(real, keep=["patient_id"]).withColumn(
-        "_train", draws.uniform(seed, "utility_split", ["patient_id"]) < train_share)
+    r = model_rows(real, keep=["patient_id"])
+    # Exactly round((1 - train_share) x rows) patients held out: the ones
+    # with the smallest keyed draws, ranked without a single-task sort.
+    n_test = int(round(r.count() * (1.0 - train_share)))
+    held = sample_exact(r.select("patient_id"), n_test, seed, ["patient_id"])
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = assemble.transform(r.where("_train"))
-    test = assemble.transform(r.where(~F.col("_train"))).persist()
+    train = assemble.transform(r.join(held, "patient_id", "left_anti"))
+    test = assemble.transform(r.join(held, "patient_id", "left_semi")).persist()
     syn = assemble.transform(model_rows(synth))
 
     def scores(train_df):
