@@ -14,6 +14,7 @@ def _tag(spark, texts):
 
 
 def test_request_examples(spark):
+    # The request texts are made up for the test.
     rows = _tag(spark, [
         "Generate 200 elderly female patients with diabetes and hypertension in the ICU",
         "patients aged 45-75 with stroke or sepsis who survived",
