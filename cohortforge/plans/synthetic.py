@@ -89,7 +89,7 @@ def training_features(spark, data_dir):
     return _features(E.clean_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for two of the
+# Reference SQL (DuckDB, tables as views under their names) for three of the
 # jobs above; the test suite compares the jobs with it.
 
 NORMALIZE_SYNTHETIC_COLUMNS_SQL = """
@@ -125,3 +125,23 @@ FROM (
     FROM synthetic_extract
 )
 """
+
+QUALITY_SCORE_SQL = """
+WITH cells AS (
+    SELECT sum(n) AS nonnull FROM (
+        UNPIVOT (SELECT count(COLUMNS(*)) FROM synthetic_extract) ON COLUMNS(*) INTO NAME col VALUE n)
+), shape AS (
+    SELECT (SELECT count(*) FROM synthetic_extract) AS n_rows,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM synthetic_extract)) AS n_distinct,
+           (SELECT count(*) FROM information_schema.columns WHERE table_name = 'synthetic_extract') AS n_cols,
+           (SELECT count(*) FROM information_schema.columns WHERE table_name = 'synthetic_extract'
+              AND (data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE', 'BOOLEAN', 'DATE')
+                   OR data_type LIKE 'DECIMAL%' OR data_type LIKE 'TIMESTAMP%')) AS n_typed
+)
+SELECT CAST(nonnull AS DOUBLE) / (n_rows * n_cols) AS completeness,
+       1.0 - CAST(n_rows - n_distinct AS DOUBLE) / n_rows AS uniqueness,
+       CAST(n_typed AS DOUBLE) / n_cols AS typed_share,
+       (CAST(nonnull AS DOUBLE) / (n_rows * n_cols) + 1.0 - CAST(n_rows - n_distinct AS DOUBLE) / n_rows
+        + CAST(n_typed AS DOUBLE) / n_cols) / 3 AS score
+FROM cells, shape
+"""

@@ -23,6 +23,7 @@ CASES = [
     (synthetic.flags_to_labels, synthetic.FLAGS_TO_LABELS_SQL, ["synthetic_extract"]),
     (icu.icu_demographics, icu.ICU_DEMOGRAPHICS_SQL, ["icu_patients"]),
     (ehr.ehr_demographics, ehr.EHR_DEMOGRAPHICS_SQL, ["ehr_patients"]),
+    (synthetic.quality_score, synthetic.QUALITY_SCORE_SQL, ["synthetic_extract"]),
 ]
 
 
