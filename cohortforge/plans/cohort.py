@@ -159,3 +159,24 @@ def cohort_export_json(spark, data_dir):
     E.write_patients_json(clean(spark, data_dir), out)
     back = spark.read.schema(PATIENT_DDL).json(out)
     return back.select("patient_id", "age", "diagnoses", "hospital_los_days", "icu_los_days", "gender")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the smoke
+# checks of the flat export; the test suite compares the job with it.
+CONSTRAINT_CHECKS_SQL = """
+WITH s AS (
+    SELECT count(*) AS n, count(DISTINCT patient_id) AS ids,
+           count(*) FILTER (WHERE age IS NULL OR age < 18 OR age > 100) AS bad_age,
+           count(*) FILTER (WHERE diagnoses IS NULL) AS null_dx,
+           count(*) FILTER (WHERE icu_los_days IS NULL OR icu_los_days < 0 OR icu_los_days > 50) AS bad_icu
+    FROM cohort_extract
+), v AS (
+    SELECT 'not_empty' AS name, CASE WHEN n = 0 THEN 1 ELSE 0 END AS k FROM s
+    UNION ALL SELECT 'required_columns', 0 FROM s
+    UNION ALL SELECT 'unique_ids', n - ids FROM s
+    UNION ALL SELECT 'age_range', bad_age FROM s
+    UNION ALL SELECT 'diagnoses_not_null', null_dx FROM s
+    UNION ALL SELECT 'icu_los_range', bad_icu FROM s
+)
+SELECT name AS "check", CAST(k AS BIGINT) AS violations, k = 0 AS passed FROM v
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortforge.plans import ehr, icu, synthetic
+from cohortforge.plans import cohort, ehr, icu, synthetic
 
 from .conftest import assert_same_rows, duck_rows
 
@@ -24,6 +24,7 @@ CASES = [
     (icu.icu_demographics, icu.ICU_DEMOGRAPHICS_SQL, ["icu_patients"]),
     (ehr.ehr_demographics, ehr.EHR_DEMOGRAPHICS_SQL, ["ehr_patients"]),
     (synthetic.quality_score, synthetic.QUALITY_SCORE_SQL, ["synthetic_extract"]),
+    (cohort.constraint_checks, cohort.CONSTRAINT_CHECKS_SQL, ["cohort_extract"]),
 ]
 
 
