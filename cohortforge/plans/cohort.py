@@ -180,3 +180,20 @@ WITH s AS (
 )
 SELECT name AS "check", CAST(k AS BIGINT) AS violations, k = 0 AS passed FROM v
 """
+
+# Reference SQL for the null report of the flat export.
+MISSING_VALUES_SQL = """
+WITH r AS (SELECT count(*) AS n FROM cohort_extract),
+c AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM cohort_extract) ON COLUMNS(*) INTO NAME column_name VALUE nn),
+per AS (SELECT column_name, r.n - c.nn AS nulls, r.n AS n FROM c, r),
+k AS (SELECT count(*) AS cols FROM per)
+SELECT column_name, CAST(nulls AS BIGINT) AS nulls,
+       CASE WHEN n > 0 THEN round(100.0 * nulls / n, 2) END AS null_pct,
+       column_name IN ('patient_id', 'age', 'gender', 'diagnoses', 'num_diagnoses', 'hospital_los_days',
+                       'icu_los_days', 'has_icu_stay', 'mortality') AS required
+FROM per
+UNION ALL
+SELECT '*', CAST(sum(nulls) AS BIGINT),
+       CASE WHEN max(n) > 0 THEN round(100.0 * sum(nulls) / (max(n) * max(k.cols)), 2) END, false
+FROM per, k
+"""

@@ -25,6 +25,7 @@ CASES = [
     (ehr.ehr_demographics, ehr.EHR_DEMOGRAPHICS_SQL, ["ehr_patients"]),
     (synthetic.quality_score, synthetic.QUALITY_SCORE_SQL, ["synthetic_extract"]),
     (cohort.constraint_checks, cohort.CONSTRAINT_CHECKS_SQL, ["cohort_extract"]),
+    (cohort.missing_values, cohort.MISSING_VALUES_SQL, ["cohort_extract"]),
 ]
 
 
