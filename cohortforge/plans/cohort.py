@@ -197,3 +197,17 @@ SELECT '*', CAST(sum(nulls) AS BIGINT),
        CASE WHEN max(n) > 0 THEN round(100.0 * sum(nulls) / (max(n) * max(k.cols)), 2) END, false
 FROM per, k
 """
+
+# Reference SQL for the completeness and uniqueness report.
+COMPLETENESS_UNIQUENESS_SQL = """
+WITH r AS (SELECT count(*) AS n FROM cohort_extract),
+c AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM cohort_extract) ON COLUMNS(*) INTO NAME column_name VALUE nn)
+SELECT column_name, CASE WHEN n > 0 THEN 100.0 * nn / n END AS non_null_pct,
+       CAST(NULL AS BIGINT) AS distinct_ids, CAST(NULL AS BIGINT) AS distinct_ages,
+       CAST(NULL AS BIGINT) AS distinct_genders, CAST(NULL AS DOUBLE) AS duplicate_id_pct
+FROM c, r
+UNION ALL
+SELECT '*', NULL, count(DISTINCT patient_id), count(DISTINCT age), count(DISTINCT gender),
+       CASE WHEN count(*) > 0 THEN 100.0 * (count(*) - count(DISTINCT patient_id)) / count(*) END
+FROM cohort_extract
+"""

@@ -26,6 +26,7 @@ CASES = [
     (synthetic.quality_score, synthetic.QUALITY_SCORE_SQL, ["synthetic_extract"]),
     (cohort.constraint_checks, cohort.CONSTRAINT_CHECKS_SQL, ["cohort_extract"]),
     (cohort.missing_values, cohort.MISSING_VALUES_SQL, ["cohort_extract"]),
+    (cohort.completeness_uniqueness, cohort.COMPLETENESS_UNIQUENESS_SQL, ["cohort_extract"]),
 ]
 
 
