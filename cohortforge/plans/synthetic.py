@@ -89,7 +89,7 @@ def training_features(spark, data_dir):
     return _features(E.clean_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for three of the
+# Reference SQL (DuckDB, tables as views under their names) for four of the
 # jobs above; the test suite compares the jobs with it.
 
 NORMALIZE_SYNTHETIC_COLUMNS_SQL = """
@@ -145,3 +145,47 @@ SELECT CAST(nonnull AS DOUBLE) / (n_rows * n_cols) AS completeness,
         + CAST(n_typed AS DOUBLE) / n_cols) / 3 AS score
 FROM cells, shape
 """
+
+TABLE_PROFILE_SQL = """
+WITH num AS (
+    UNPIVOT (SELECT CAST(COLUMNS(* EXCLUDE (batch_id, generated_at, gender, ethnicity, insurance, admission_type,
+                                             age_group, risk_level, utilization_category, primary_diagnosis))
+                         AS DOUBLE) FROM synthetic_extract)
+    ON COLUMNS(*) INTO NAME column_name VALUE v
+), stats AS (
+    SELECT column_name, CAST(count(v) AS DOUBLE) AS "count", avg(v) AS mean, stddev_samp(v) AS std,
+           min(v) AS "min", quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+           quantile_cont(v, 0.75) AS q3, max(v) AS "max"
+    FROM num GROUP BY column_name
+), stat_rows AS (
+    SELECT column_name, 'count' AS stat, "count" AS value FROM stats
+    UNION ALL SELECT column_name, 'mean', mean FROM stats
+    UNION ALL SELECT column_name, 'std', std FROM stats
+    UNION ALL SELECT column_name, 'min', "min" FROM stats
+    UNION ALL SELECT column_name, 'q1', q1 FROM stats
+    UNION ALL SELECT column_name, 'median', median FROM stats
+    UNION ALL SELECT column_name, 'q3', q3 FROM stats
+    UNION ALL SELECT column_name, 'max', "max" FROM stats
+), null_rows AS (
+    SELECT c.column_name, 'nulls' AS stat, CAST(NULL AS VARCHAR) AS value_text, CAST(r.n - c.nn AS DOUBLE) AS value
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM synthetic_extract) ON COLUMNS(*) INTO NAME column_name VALUE nn) c,
+         (SELECT count(*) AS n FROM synthetic_extract) r
+    WHERE r.n - c.nn > 0
+), top_rows AS (
+    SELECT column_name, 'top' AS stat, value_text, CAST(cnt AS DOUBLE) AS value FROM (
+        SELECT column_name, value_text, count(*) AS cnt,
+               row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value_text) AS rk
+        FROM (UNPIVOT (SELECT batch_id, gender, ethnicity, insurance, admission_type FROM synthetic_extract)
+              ON COLUMNS(*) INTO NAME column_name VALUE value_text)
+        GROUP BY column_name, value_text
+    ) WHERE rk <= 5
+)
+SELECT '*' AS column_name, 'rows' AS stat, CAST(NULL AS VARCHAR) AS value_text,
+       CAST(count(*) AS DOUBLE) AS value FROM synthetic_extract
+UNION ALL
+SELECT '*', 'columns', NULL,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'synthetic_extract') AS DOUBLE)
+UNION ALL SELECT column_name, stat, NULL, value FROM stat_rows
+UNION ALL SELECT * FROM null_rows
+UNION ALL SELECT * FROM top_rows
+"""

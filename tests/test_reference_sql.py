@@ -27,6 +27,7 @@ CASES = [
     (cohort.constraint_checks, cohort.CONSTRAINT_CHECKS_SQL, ["cohort_extract"]),
     (cohort.missing_values, cohort.MISSING_VALUES_SQL, ["cohort_extract"]),
     (cohort.completeness_uniqueness, cohort.COMPLETENESS_UNIQUENESS_SQL, ["cohort_extract"]),
+    (synthetic.table_profile, synthetic.TABLE_PROFILE_SQL, ["synthetic_extract"]),
 ]
 
 
