@@ -89,7 +89,7 @@ def training_features(spark, data_dir):
     return _features(E.clean_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for four of the
+# Reference SQL (DuckDB, tables as views under their names) for five of the
 # jobs above; the test suite compares the jobs with it.
 
 NORMALIZE_SYNTHETIC_COLUMNS_SQL = """
@@ -189,3 +189,34 @@ UNION ALL SELECT column_name, stat, NULL, value FROM stat_rows
 UNION ALL SELECT * FROM null_rows
 UNION ALL SELECT * FROM top_rows
 """
+
+BATCH_STATISTICS_SQL = """
+WITH v AS (
+    SELECT batch_id, requested, gender,
+           CASE WHEN isnan(age) THEN NULL ELSE age END AS age,
+           CASE WHEN isnan(mortality) THEN NULL ELSE mortality END AS mortality,
+           CASE WHEN isnan(has_icu_stay) THEN NULL ELSE has_icu_stay END AS has_icu_stay,
+           CASE WHEN isnan(icu_los_days) THEN NULL ELSE icu_los_days END AS icu_los_days,
+           CASE WHEN isnan(hospital_los_days) THEN NULL ELSE hospital_los_days END AS hospital_los_days
+    FROM synthetic_extract
+), r AS (
+    SELECT batch_id, requested,
+           CASE WHEN age IS NOT NULL THEN CAST(least(greatest(round_even(age, 0), 18), 100) AS INTEGER) END AS age,
+           CASE WHEN mortality IS NOT NULL THEN CAST(mortality > 0.5 AS INTEGER) END AS mortality,
+           CASE WHEN has_icu_stay IS NOT NULL THEN CAST(has_icu_stay > 0.5 AS INTEGER) END AS has_icu_stay,
+           COALESCE(gender, 'unknown') AS gender,
+           CASE WHEN icu_los_days IS NOT NULL
+                THEN round_even(least(greatest(icu_los_days, 0), 30) * 10, 0) / 10 END AS icu,
+           CASE WHEN hospital_los_days IS NOT NULL
+                THEN round_even(least(greatest(hospital_los_days, 0), 60) * 10, 0) / 10 END AS hosp
+    FROM v
+)
+SELECT batch_id, count(*) AS "rows", CAST(max(requested) AS INTEGER) AS requested,
+       CASE WHEN max(requested) <> 0 THEN 100.0 * count(*) / max(requested) END AS generated_pct,
+       avg(age) AS age_mean, stddev_samp(age) AS age_std,
+       avg(mortality) AS mortality_rate, avg(has_icu_stay) AS icu_rate,
+       count(*) FILTER (WHERE gender = 'f') AS female, count(*) FILTER (WHERE gender = 'm') AS male,
+       count(*) FILTER (WHERE gender NOT IN ('f', 'm')) AS unknown,
+       avg(CASE WHEN hosp < icu THEN icu ELSE hosp END) AS hospital_los_mean, avg(icu) AS icu_los_mean
+FROM r GROUP BY batch_id
+"""

@@ -28,6 +28,7 @@ CASES = [
     (cohort.missing_values, cohort.MISSING_VALUES_SQL, ["cohort_extract"]),
     (cohort.completeness_uniqueness, cohort.COMPLETENESS_UNIQUENESS_SQL, ["cohort_extract"]),
     (synthetic.table_profile, synthetic.TABLE_PROFILE_SQL, ["synthetic_extract"]),
+    (synthetic.batch_statistics, synthetic.BATCH_STATISTICS_SQL, ["synthetic_extract"]),
 ]
 
 
