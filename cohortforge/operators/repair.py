@@ -51,7 +51,7 @@ def repair_synthetic(df: DataFrame) -> DataFrame:
         "risk_level": F.when(F.col("risk_level").isin(*vocab.RISK_LEVELS), F.col("risk_level")).otherwise(F.lit("medium")),
     }
     for c, t in COUNT_COLUMNS.items():
-        out[c] = F.greatest(F.rint(_num(c)), F.lit(0.0)).try_cast(t)
+        out[c] = X.clip(F.rint(_num(c)), 0.0, None).try_cast(t)
     for c in STATE_FLAGS + vocab.FLAG_COLUMNS:
         out[c] = _cut(c)
     d = df.withColumns(out)

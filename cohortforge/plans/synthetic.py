@@ -89,7 +89,7 @@ def training_features(spark, data_dir):
     return _features(E.clean_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for five of the
+# Reference SQL (DuckDB, tables as views under their names) for six of the
 # jobs above; the test suite compares the jobs with it.
 
 NORMALIZE_SYNTHETIC_COLUMNS_SQL = """
@@ -220,3 +220,68 @@ SELECT batch_id, count(*) AS "rows", CAST(max(requested) AS INTEGER) AS requeste
        avg(CASE WHEN hosp < icu THEN icu ELSE hosp END) AS hospital_los_mean, avg(icu) AS icu_los_mean
 FROM r GROUP BY batch_id
 """
+
+REPAIR_SYNTHETIC_SQL = """
+WITH v AS (
+    SELECT * REPLACE (
+        CASE WHEN isnan(age) THEN NULL ELSE age END AS age,
+        CASE WHEN isnan(num_diagnoses) THEN NULL ELSE num_diagnoses END AS num_diagnoses,
+        CASE WHEN isnan(num_procedures) THEN NULL ELSE num_procedures END AS num_procedures,
+        CASE WHEN isnan(num_medications) THEN NULL ELSE num_medications END AS num_medications,
+        CASE WHEN isnan(comorbidity_score) THEN NULL ELSE comorbidity_score END AS comorbidity_score,
+        CASE WHEN isnan(icu_los_days) THEN NULL ELSE icu_los_days END AS icu_los_days,
+        CASE WHEN isnan(hospital_los_days) THEN NULL ELSE hospital_los_days END AS hospital_los_days)
+    FROM synthetic_extract
+), r AS (
+    SELECT batch_id, generated_at, requested,
+           CASE WHEN age IS NOT NULL THEN CAST(least(greatest(round_even(age, 0), 18), 100) AS INTEGER) END AS age,
+           COALESCE(gender, 'unknown') AS gender, ethnicity, insurance, admission_type,
+           CAST(CASE WHEN num_diagnoses IS NOT NULL THEN greatest(round_even(num_diagnoses, 0), 0) END AS INTEGER)
+               AS num_diagnoses,
+           CAST(CASE WHEN num_procedures IS NOT NULL THEN greatest(round_even(num_procedures, 0), 0) END AS BIGINT)
+               AS num_procedures,
+           CAST(CASE WHEN num_medications IS NOT NULL THEN greatest(round_even(num_medications, 0), 0) END AS BIGINT)
+               AS num_medications,
+           CASE WHEN hospital_los_days IS NOT NULL
+                THEN round_even(least(greatest(hospital_los_days, 0), 60) * 10, 0) / 10 END AS hosp,
+           CASE WHEN icu_los_days IS NOT NULL
+                THEN round_even(least(greatest(icu_los_days, 0), 30) * 10, 0) / 10 END AS icu_los_days,
+           CAST(has_icu_stay > 0.5 AS INTEGER) AS has_icu_stay,
+           CAST(mortality > 0.5 AS INTEGER) AS mortality,
+           CAST(emergency_admission > 0.5 AS INTEGER) AS emergency_admission,
+           age_group,
+           CAST(CASE WHEN comorbidity_score IS NOT NULL THEN greatest(round_even(comorbidity_score, 0), 0) END AS INTEGER)
+               AS comorbidity_score,
+           CAST(high_complexity > 0.5 AS INTEGER) AS high_complexity,
+           CASE WHEN risk_level IN ('low', 'medium', 'high', 'critical') THEN risk_level ELSE 'medium' END AS risk_level,
+           utilization_category, primary_diagnosis,
+           CAST(has_diabetes > 0.5 AS INTEGER) AS has_diabetes,
+           CAST(has_cardiovascular > 0.5 AS INTEGER) AS has_cardiovascular,
+           CAST(has_hypertension > 0.5 AS INTEGER) AS has_hypertension,
+           CAST(has_renal > 0.5 AS INTEGER) AS has_renal,
+           CAST(has_respiratory > 0.5 AS INTEGER) AS has_respiratory,
+           CAST(has_sepsis > 0.5 AS INTEGER) AS has_sepsis,
+           CAST(has_neurological > 0.5 AS INTEGER) AS has_neurological,
+           CAST(has_trauma > 0.5 AS INTEGER) AS has_trauma,
+           CAST(has_cancer > 0.5 AS INTEGER) AS has_cancer,
+           CAST(has_other > 0.5 AS INTEGER) AS has_other
+    FROM v
+), picked AS (
+    SELECT *, list_filter([
+        CASE WHEN has_cancer = 1 THEN 'CANCER' END, CASE WHEN has_cardiovascular = 1 THEN 'CARDIOVASCULAR' END,
+        CASE WHEN has_diabetes = 1 THEN 'DIABETES' END, CASE WHEN has_hypertension = 1 THEN 'HYPERTENSION' END,
+        CASE WHEN has_neurological = 1 THEN 'NEUROLOGICAL' END, CASE WHEN has_other = 1 THEN 'OTHER' END,
+        CASE WHEN has_renal = 1 THEN 'RENAL' END, CASE WHEN has_respiratory = 1 THEN 'RESPIRATORY' END,
+        CASE WHEN has_sepsis = 1 THEN 'SEPSIS' END, CASE WHEN has_trauma = 1 THEN 'TRAUMA' END
+    ], lambda x: x IS NOT NULL) AS l
+    FROM r
+)
+SELECT * EXCLUDE (hosp, l),
+       CASE WHEN hosp < icu_los_days THEN icu_los_days ELSE hosp END AS hospital_los_days,
+       CASE WHEN len(l) > 0 THEN l
+            WHEN primary_diagnosis IN ('DIABETES', 'CARDIOVASCULAR', 'HYPERTENSION', 'RENAL', 'RESPIRATORY',
+                                       'SEPSIS', 'NEUROLOGICAL', 'TRAUMA', 'CANCER', 'OTHER')
+                 THEN [primary_diagnosis]
+            ELSE ['OTHER'] END AS diagnoses
+FROM picked
+"""

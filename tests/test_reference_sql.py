@@ -29,6 +29,7 @@ CASES = [
     (cohort.completeness_uniqueness, cohort.COMPLETENESS_UNIQUENESS_SQL, ["cohort_extract"]),
     (synthetic.table_profile, synthetic.TABLE_PROFILE_SQL, ["synthetic_extract"]),
     (synthetic.batch_statistics, synthetic.BATCH_STATISTICS_SQL, ["synthetic_extract"]),
+    (synthetic.repair_synthetic, synthetic.REPAIR_SYNTHETIC_SQL, ["synthetic_extract"]),
 ]
 
 
