@@ -87,3 +87,10 @@ SELECT id AS patient_id, CAST(age AS INTEGER) AS age,
        'synthea' AS source
 FROM b WHERE age BETWEEN 18 AND 100
 """
+
+EHR_INGEST_SQL = """
+SELECT 'ehr_patients' AS table_name, count(*) AS "rows", count(DISTINCT id) AS patients FROM ehr_patients
+UNION ALL SELECT 'ehr_conditions', count(*), count(DISTINCT patient) FROM ehr_conditions
+UNION ALL SELECT 'ehr_procedures', count(*), count(DISTINCT patient) FROM ehr_procedures
+UNION ALL SELECT 'ehr_medications', count(*), count(DISTINCT patient) FROM ehr_medications
+"""

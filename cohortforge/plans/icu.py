@@ -198,3 +198,12 @@ SELECT subject_id, CAST(age AS INTEGER) AS age, lower(gender) AS gender,
        'mimic' AS source
 FROM b WHERE age BETWEEN 18 AND 100
 """
+
+ICU_INGEST_SQL = """
+SELECT 'icu_patients' AS table_name, count(*) AS "rows", count(DISTINCT subject_id) AS subjects FROM icu_patients
+UNION ALL SELECT 'icu_admissions', count(*), count(DISTINCT subject_id) FROM icu_admissions
+UNION ALL SELECT 'icu_diagnoses', count(*), count(DISTINCT subject_id) FROM icu_diagnoses
+UNION ALL SELECT 'icu_stays', count(*), count(DISTINCT subject_id) FROM icu_stays
+UNION ALL SELECT 'icu_procedures', count(*), count(DISTINCT subject_id) FROM icu_procedures
+UNION ALL SELECT 'icu_prescriptions', count(*), count(DISTINCT subject_id) FROM icu_prescriptions
+"""

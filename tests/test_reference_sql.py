@@ -30,6 +30,9 @@ CASES = [
     (synthetic.table_profile, synthetic.TABLE_PROFILE_SQL, ["synthetic_extract"]),
     (synthetic.batch_statistics, synthetic.BATCH_STATISTICS_SQL, ["synthetic_extract"]),
     (synthetic.repair_synthetic, synthetic.REPAIR_SYNTHETIC_SQL, ["synthetic_extract"]),
+    (icu.icu_ingest, icu.ICU_INGEST_SQL, ["icu_patients", "icu_admissions", "icu_diagnoses", "icu_stays",
+                                           "icu_procedures", "icu_prescriptions"]),
+    (ehr.ehr_ingest, ehr.EHR_INGEST_SQL, ["ehr_patients", "ehr_conditions", "ehr_procedures", "ehr_medications"]),
 ]
 
 
