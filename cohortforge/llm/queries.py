@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, repeats, simhash, token_files, toxicity
+from . import bpe, decontamination, language, neighbours, passages, quality, repeats, simhash, token_files, toxicity
 from .storage import table
 
 
@@ -58,3 +58,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     texts, labels = toxicity.labelled_sample(docs, table(spark, data_dir, "labels").where(~held_out()))
     scored = toxicity.score(docs, toxicity.train(texts, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows found for every fiftieth embedding."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share, changed words allowed."""
+    return passages.shared_passages(table(spark, data_dir, "documents"))
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    profiles = language.learn_profiles(docs.where(~held_out()))
+    return language.identify(docs.select("doc_id", "text"), profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from heuristics that label each other."""
+    return quality.score_quality(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality", "weak_label", (F.col("quality") >= 0.5).cast("int").alias("predicted"))
