@@ -16,26 +16,26 @@ documents each report. Empty tables give no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
 
 
-def shingle_hashes(text: Column, size: int = 5) -> Column:
-    """The distinct hashes of a text's word shingles; empty for short and null texts."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.array_distinct(_shingled(words, size))
-
-
-def _shingled(words: Column, size: int) -> Column:
-    hashed = F.transform(F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: F.xxhash64(F.slice(words, i, size)))
-    return F.when(F.size(words) >= size, hashed).otherwise(F.array().cast("array<long>"))
+def shingled(texts: DataFrame, size: int = 5) -> DataFrame:
+    """texts with column `text` replaced by `shingles`: a hash for each word
+    shingle, repeats included; none for a short or null text."""
+    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    others = [c for c in texts.columns if c != "text"]
+    # A column of its own: inside the expression below the text would be split again for every shingle.
+    cut = texts.select(*others, words.alias("words"))
+    hashed = F.transform(F.sequence(F.lit(1), F.size("words") - (size - 1)), lambda i: F.xxhash64(F.slice("words", i, size)))
+    return cut.select(*others, F.when(F.size("words") >= size, hashed).otherwise(F.array().cast("array<long>")).alias("shingles"))
 
 
 def item_sketches(items: DataFrame, threshold: float, size: int) -> DataFrame:
     """item_id, its shingles, how many a match may lack, and the sketch of its size class."""
-    sized = items.select("item_id", shingle_hashes(F.col("text"), size).alias("shingles")).where(F.size("shingles") > 0)
+    sized = shingled(items.select("item_id", "text"), size).withColumn("shingles", F.array_distinct("shingles"))
     n = F.size("shingles")
     longest = F.pow(2, F.ceil(F.log2(n)))  # of the size class
     return sized.select(
@@ -50,12 +50,13 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size
     that a document (doc_id, text) contains."""
     sketched = stored(item_sketches(items, threshold, size), "sketches")
     # Written first: the planner then knows its true size and broadcasts it only if it is small.
-    seeds = stored(sketched.select("item_id", (F.size("sketch") - F.col("may_lack")).alias("least_hits"), F.explode("sketch").alias("shingle")), "seeds")
-    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    shingled = docs.select("doc_id", words.alias("words")).select("doc_id", F.explode(_shingled(F.col("words"), size)).alias("shingle"))
-    found = shingled.join(seeds, "shingle").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("hits"), F.first("least_hits").alias("least_hits"))
+    seeds = stored(sketched.select("item_id", (F.size("sketch") - F.col("may_lack")).alias("least_hits"), F.explode_outer("sketch").alias("shingle")), "seeds")
+    # explode() would first filter on the array's size, below the split, and so compute it anew.
+    spread = shingled(docs.select("doc_id", "text"), size).select("doc_id", F.explode_outer("shingles").alias("shingle"))
+    found = spread.join(seeds, "shingle").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("hits"), F.first("least_hits").alias("least_hits"))
     pairs = stored(found.where("hits >= least_hits").select("doc_id", "item_id"), "candidates")
-    texts = docs.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id").select("doc_id", shingle_hashes(F.col("text"), size).alias("held"))
-    checked = texts.join(pairs, "doc_id").join(sketched.select("item_id", "shingles"), "item_id")
+    texts = docs.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id")
+    held = shingled(texts, size).select("doc_id", F.array_distinct("shingles").alias("held"))
+    checked = held.join(pairs, "doc_id").join(sketched.select("item_id", "shingles"), "item_id")
     containment = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
     return checked.select("doc_id", "item_id", containment.alias("containment")).where(F.col("containment") >= threshold).distinct()

@@ -36,6 +36,15 @@ class Words:
     """Hashed inputs of all words of some texts: word rows, trigram rows and
     where each word's trigrams begin; counts holds the words of each text."""
 
+    @classmethod
+    def of_many(cls, texts: list[str], at_once: int = 100) -> Words:
+        """The same, hashing only some texts at a time to save memory."""
+        parts, all_words = [cls(texts[i : i + at_once]) for i in range(0, len(texts), at_once)], cls([])
+        for name in ("counts", "sizes", "rows", "grams"):
+            setattr(all_words, name, np.concatenate([getattr(p, name) for p in parts]))
+        all_words.begin = np.cumsum(all_words.sizes) - all_words.sizes
+        return all_words
+
     def __init__(self, texts: list[str]):
         split = [t.lower().encode().split() for t in texts]
         self.counts = np.array([len(w) for w in split], np.int64)
@@ -47,9 +56,9 @@ class Words:
         n = int(sizes.sum())
         place = np.arange(n) - np.repeat(self.begin, sizes)
         hashed = np.add.reduceat((data[:n] + np.uint64(1)) * _FACTORS[place % len(_FACTORS)], self.begin) if n else np.zeros(0, np.uint64)
-        self.rows = ((hashed ^ (hashed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - 18)).astype(np.int64)
+        self.rows = ((hashed ^ (hashed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - 18)).astype(np.int32)
         grams = (data[:n] << np.uint64(16)) | (data[1 : n + 1] << np.uint64(8)) | data[2 : n + 2]
-        self.grams = (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 15)).astype(np.int64)
+        self.grams = (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 15)).astype(np.int32)
 
 
 class GatedNetwork:
@@ -68,9 +77,12 @@ class GatedNetwork:
 
     def vectors(self, words: Words) -> np.ndarray:
         w = self.weights
-        if not len(words.rows):
-            return np.zeros((0, WIDTH), np.float32)
-        return w["words"][words.rows] + np.add.reduceat(w["grams"][words.grams], words.begin) / words.sizes[:, None].astype(np.float32)
+        vectors = w["words"][words.rows]
+        for i in range(0, len(vectors), 50_000):
+            begin, sizes = words.begin[i : i + 50_000], words.sizes[i : i + 50_000]
+            grams = w["grams"][words.grams[begin[0] : begin[-1] + sizes[-1]]]
+            vectors[i : i + 50_000] += np.add.reduceat(grams, begin - begin[0]) / sizes[:, None].astype(np.float32)
+        return vectors
 
     def forward(self, x: np.ndarray, mask: np.ndarray, keep: bool = False):
         """Logits of windows x (window, word, width); mask is 0 where a window has no word."""
@@ -136,9 +148,8 @@ class GatedNetwork:
         left = words.counts[text] - nth * STRIDE
         return text, (np.cumsum(words.counts) - words.counts)[text] + nth * STRIDE, np.minimum(left, WINDOW)
 
-    def worst_windows(self, texts: list[str], batch: int = 4096):
-        """Of each text: the logit of its worst window, and which window that is."""
-        words = Words(texts)
+    def worst_windows(self, words: Words, batch: int = 4096):
+        """Of each text: the logit of its worst window, and which of windows() that is."""
         text, first, size = self.windows(words)
         vectors = np.concatenate((self.vectors(words), np.zeros((WINDOW, WIDTH), np.float32)))
         steps, logits = np.arange(WINDOW), np.empty(len(text), np.float32)
@@ -148,11 +159,11 @@ class GatedNetwork:
             logits[part] = self.forward(vectors[first[part, None] + steps] * mask[:, :, None], mask)
         order = np.lexsort((-logits, text))
         worst = order[np.concatenate(([0], np.flatnonzero(np.diff(text)) + 1))] if len(text) else order
-        return logits[worst], worst, words, (text, first, size)
+        return logits[worst], worst
 
     def scores(self, texts: list[str]) -> np.ndarray:
         a, b = self.scale
-        return _sigmoid(a * self.worst_windows(texts)[0].astype(float) + b)
+        return _sigmoid(a * self.worst_windows(Words(texts))[0].astype(float) + b)
 
 
 def train(texts: list[str], labels: np.ndarray, passes: int = 6, steps: int = 40, batch: int = 256, rate: float = 0.1, seed: int = 1) -> GatedNetwork:
@@ -170,13 +181,14 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 6, steps: int = 40
     if not len(bad) or not len(clean):
         net.scale = (0.0, -3.0 if not len(bad) else 3.0)  # only one class to learn from
         return net
-    words = Words(texts)
-    text = np.repeat(np.arange(len(texts)), words.counts)
+    words = Words.of_many(texts)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts)
     # The first coordinate starts from the labels, so that training begins with a signal.
     net.weights["words"][:, 0] = _log_odds(words.rows, text, labels, WORD_ROWS)
     net.weights["grams"][:, 0] = _log_odds(words.grams, np.repeat(text, words.sizes), labels, GRAM_ROWS)
+    text, first, size = net.windows(words)
     for _ in range(passes):
-        _, worst, words, (text, first, size) = net.worst_windows(texts)
+        _, worst = net.worst_windows(words)
         chance = r.permutation(len(text))
         other = chance[np.unique(text[chance], return_index=True)[1]]
         chosen = np.concatenate((worst, other[clean]))
@@ -202,7 +214,7 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 6, steps: int = 40
                 update(name, total, own)
             for name, grad in grads.items():
                 update(name, grad)
-    logits = net.worst_windows(texts)[0]
+    logits = net.worst_windows(words)[0]
     a, b = 1.0, 0.0
     weigh = np.where(labels == 1, 0.5 / len(bad), 0.5 / len(clean))
     for _ in range(200):  # scale worst-window logits to document scores
@@ -215,9 +227,13 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 6, steps: int = 40
 def _log_odds(rows: np.ndarray, text: np.ndarray, labels: np.ndarray, size: int, prior: float = 3.0) -> np.ndarray:
     """How much likelier each row is in texts labelled 1; 0 for rows of few texts,
     which would only tell the network which text it is looking at."""
-    pairs = np.unique(text * size + rows)
-    marked = labels[pairs // size] == 1
-    bad, clean = (np.bincount(pairs[m] % size, minlength=size) for m in (marked, ~marked))
+    bad, clean = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    cuts = np.searchsorted(text, np.arange(0, len(labels) + 50, 50))
+    for a, b in zip(cuts, cuts[1:]):  # some texts at a time, to save memory
+        pairs = np.unique(text[a:b].astype(np.int64) * size + rows[a:b])
+        marked = labels[pairs // size] == 1
+        bad += np.bincount(pairs[marked] % size, minlength=size)
+        clean += np.bincount(pairs[~marked] % size, minlength=size)
     share = max(1, int((labels == 1).sum())) / max(1, int((labels == 0).sum()))
     odds = np.log((bad + prior * share**0.5) / (clean * share + prior * share**0.5))
     return np.where(bad + clean >= 8, odds, 0).astype(np.float32)
@@ -232,7 +248,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 1000) -> tup
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
     limit = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
     chosen = known.where(draw < limit)
-    found = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic").collect()
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect()
     found.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
     return [r["text"] or "" for r in found], np.array([r["toxic"] for r in found])
 
