@@ -28,6 +28,7 @@ REQUEST_KEYWORDS = {
 # Phrases that ask for all of several diagnoses, or any of them.
 AND_PHRASES = [" and ", " with ", " plus ", " alongside ", " combined with ", " having both "]
 OR_PHRASES = [" or ", " either ", " any of ", " one of "]
+STAY_DAYS = r"(\d+)\s*days?\b"
 
 
 def _words(words: list[str]) -> str:
@@ -52,6 +53,8 @@ def criteria_columns(text: Column) -> dict[str, Column]:
     logic = (F.when(F.size(dx) <= 1, "OR").when(has_and & ~has_or, "AND").when(has_or & ~has_and, "OR")
              .when(t.contains(" and ") & (F.size(dx) == 2), "AND").otherwise("OR"))
 
+    # "a 30 year old man" says the same as "age 30"
+    t = F.regexp_replace(t, r"\b(\d+)[\s-]*(?:years?|yrs?)[\s-]*old\b", "age $1")
     rng = r"\b(?:aged?)\s*(\d+)\s*-\s*(\d+)"
     over, under, exact = r"\bover\s+(\d+)", r"\bunder\s+(\d+)", r"\bage\s+(\d+)\b(?!\s*-)"
     lo = (F.when(t.rlike(rng), _int(t, rng, 1)).when(t.rlike(over), _int(t, over))
@@ -68,7 +71,7 @@ def criteria_columns(text: Column) -> dict[str, Column]:
     hi_c = F.least(F.greatest(hi, F.lit(0)), F.lit(100))
     valid = lo_c.isNotNull() & hi_c.isNotNull() & (lo_c < hi_c)
 
-    gender = F.when(t.rlike(r"\b(?:female|women)\b"), "female").when(t.rlike(r"\b(?:male|men)\b"), "male")
+    gender = F.when(t.rlike(r"\b(?:female|females|women|woman)\b"), "female").when(t.rlike(r"\b(?:male|males|men|man)\b"), "male")
     icu = (F.when(t.rlike(r"\b(?:non-icu|no\s+icu|without\s+icu|not\s+in\s+icu)"), F.lit(False))
            .when(t.rlike(_words(["icu", "intensive care", "critical"])), F.lit(True)))
     mortality = (F.when(t.rlike(_words(["survived", "survivor"])), F.lit(False))
@@ -79,7 +82,12 @@ def criteria_columns(text: Column) -> dict[str, Column]:
 
     count_pat = r"\b(?:generate|create)\s+(\d+)|(\d+)\s+patients\b|\bsample\s+size\s+of\s+(\d+)"
     explicit = F.coalesce(_int(t, count_pat, 1), _int(t, count_pat, 2), _int(t, count_pat, 3))
-    count = F.coalesce(explicit, F.when(~t.rlike(rng), _int(t, r"(\d+)")))
+    # Any other number counts as the size, unless it tells an age or a stay.
+    rest = F.regexp_replace(t, rng + "|" + over + "|" + under + "|" + exact + "|" + STAY_DAYS, " ")
+    count = F.coalesce(explicit, _int(rest, r"(\d+)"))
+    emergency = (F.when(t.rlike(_words(["emergency", "urgent", "acute", "emergent"])), F.lit(True))
+                 .when(t.rlike(_words(["elective", "planned", "scheduled"])), F.lit(False)))
+    stay = (F.when(t.rlike(r"\bshort\s+stay|\bbrief"), "short").when(t.rlike(r"\blong\s+stay|\bextended"), "long"))
 
     fields = [F.size(dx) > 0, F.lit(True), valid, gender.isNotNull(), icu.isNotNull(), mortality.isNotNull(),
               risk.isNotNull(), complexity.isNotNull()]
@@ -88,5 +96,6 @@ def criteria_columns(text: Column) -> dict[str, Column]:
         "diagnoses": dx, "diagnosis_logic": logic,
         "age_min": F.when(valid, lo_c), "age_max": F.when(valid, hi_c),
         "gender": gender, "icu_required": icu, "mortality": mortality, "risk_level": risk,
-        "complexity": complexity, "patient_count": count, "confidence": confidence,
+        "complexity": complexity, "emergency": emergency, "stay_days": _int(t, STAY_DAYS), "stay": stay,
+        "patient_count": count, "confidence": confidence,
     }

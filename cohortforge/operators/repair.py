@@ -127,8 +127,8 @@ def clinical_constraints(df: DataFrame, seed: int, key: str = "_rk") -> DataFram
                         (draws.uniform(seed, "constraint_emergency", [F.col(key)]) < p_em).cast("int"))
 
 
-# Columns left out of the range-scaled noise (0/1 flags and the set size).
-NO_NOISE = set(STATE_FLAGS) | set(vocab.FLAG_COLUMNS) | {"num_diagnoses"}
+# Columns left out of the range-scaled noise: 0/1 flags, the set size and the request size.
+NO_NOISE = set(STATE_FLAGS) | set(vocab.FLAG_COLUMNS) | {"num_diagnoses", "requested"}
 # Bounds re-applied after noise.
 NOISE_BOUNDS = {"age": (18, 100), "num_procedures": (0, 2000), "num_medications": (0, 500),
                 "hospital_los_days": (0, 60), "icu_los_days": (0, 30), "comorbidity_score": (1, 10)}
@@ -136,6 +136,13 @@ NOISE_BOUNDS = {"age": (18, 100), "num_procedures": (0, 2000), "num_medications"
 SMALL_NOISE_BOUNDS = {"hospital_los_days": (0.1, 60), "icu_los_days": (0, 30), "comorbidity_score": (1, 10)}
 
 
+def _as_type(value, kind):
+    """value in its column's type; whole-number columns are rounded, not cut off."""
+    from pyspark.sql.types import IntegralType
+
+    return (F.round(value) if isinstance(kind, IntegralType) else value).cast(kind)
+
+
 def perturb_numeric(df: DataFrame, seed: int, epsilon: float = 0.5, small_std: float = 0.1,
                     bounds: dict | None = None, key: str = "_rk") -> DataFrame:
     """Laplace noise of scale range/epsilon on each non-constant numeric
@@ -162,7 +169,7 @@ def perturb_numeric(df: DataFrame, seed: int, epsilon: float = 0.5, small_std: f
         r = F.col(f"_rng_{c}")
         v = F.col(c).cast("double") + F.when(r > 0, draws.laplace(seed, f"laplace|{c}", [F.col(key)], r / epsilon)).otherwise(0.0)
         lo_hi = NOISE_BOUNDS.get(c)
-        noisy[c] = (X.clip(v, *lo_hi) if lo_hi else v).cast(d.schema[c].dataType) if c in NOISE_BOUNDS or True else v
+        noisy[c] = _as_type(X.clip(v, *lo_hi) if lo_hi else v, d.schema[c].dataType)
     d = d.withColumns(noisy).drop(*[f"_rng_{c}" for c in cols])
     if "age" in d.columns and "age_group" in d.columns:
         d = shuffle_within_group(d, seed, "age_group", "age", key)
@@ -170,5 +177,5 @@ def perturb_numeric(df: DataFrame, seed: int, epsilon: float = 0.5, small_std: f
     for c, (lo, hi) in SMALL_NOISE_BOUNDS.items():
         if c in d.columns:
             v = F.col(c).cast("double") + draws.normal(seed, f"small|{c}", [F.col(key)], 0.0, small_std)
-            small[c] = X.clip(v, lo, hi).cast(d.schema[c].dataType)
+            small[c] = _as_type(X.clip(v, lo, hi), d.schema[c].dataType)
     return d.withColumns(small)

@@ -145,8 +145,8 @@ def balance_to_target(df: DataFrame, size: int, seed: int, targets=None, buckets
     """Rebalance toward a target mix of exact label sets.
 
     Each target gets quota int(size x share). Its pool is the rows with
-    exactly that set, widened to strict supersets when those are too few. A
-    seeded draw takes up to the quota from each pool (a short pool whole, as
+    exactly that set, widened to strict supersets when those are too few;
+    exact rows fill the quota first. A seeded draw takes up to the quota from each pool (a short pool whole, as
     ids stay unique), rows drawn by several targets are kept once, and the
     remainder up to size is a seeded sample of the rows not yet chosen.
     Pools are decided on per-row expressions against the literal targets and
@@ -179,7 +179,8 @@ def balance_to_target(df: DataFrame, size: int, seed: int, targets=None, buckets
     sp = d.select(*cols, F.explode("_super").alias("_t"), F.lit(False).alias("_is_exact"))
     cand = ex.unionByName(sp).join(F.broadcast(modes), "_t")
     cand = cand.where(F.col("_is_exact") | F.col("_widen"))
-    cand = cand.withColumn("_u", draws.uniform(seed, "balance", [F.col("_t"), F.col("patient_id")]))
+    u = draws.uniform(seed, "balance", [F.col("_t"), F.col("patient_id")])
+    cand = cand.withColumn("_u", F.when(F.col("_is_exact"), u / 2).otherwise(0.5 + u / 2))
     ranked = rank_by_uniform(cand.withColumn("_lim", F.col("_quota")), "_u", ["_t"], ["patient_id"],
                              buckets, "_r", limit_col="_lim")
     chosen = ranked.where(F.col("_r") <= F.col("_quota")).select(*cols).dropDuplicates(["patient_id"])

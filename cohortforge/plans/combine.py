@@ -72,16 +72,19 @@ def ehr_patient_build(spark, data_dir):
     return build_ehr_patients(spark, data_dir)
 
 
-def combined_patients(spark: SparkSession, data_dir: str, size: int | None = None, seed: int = SEED) -> DataFrame:
-    """Both sources on the patient schema: record-export rows augmented by
+def combined_patients(spark: SparkSession, data_dir: str, size: int | None = None, share: float = 0.5,
+                      seed: int = SEED) -> DataFrame:
+    """size patients (if not given, this share of all) drawn from both sources.
+
+    Both sources on the patient schema: record-export rows augmented by
     co-occurrence rules, dense new ids (record-export first), rebalanced
     toward the target mix, derived metrics recomputed, ids unique."""
-    ehr_rows = A.augment_comorbidities(build_ehr_patients(spark, data_dir, EHR_CAP, seed), seed)
+    ehr_rows = A.augment_comorbidities(build_ehr_patients(spark, data_dir, None, seed), seed)
     icu_rows = IC.build_patients(_icu(spark, data_dir))
     both = ehr_rows.unionByName(icu_rows.select(*PATIENT_COLUMNS)).withColumnRenamed("patient_id", "source_id")
     ided = S.assign_ids(both).withColumnRenamed("new_id", "patient_id").select(*PATIENT_COLUMNS)
     if size is None:
-        size = max(1, ided.count() // 2)
+        size = max(1, int(ided.count() * share))
     balanced = S.balance_to_target(ided, size, seed)
     return dedupe_rows(derive_metrics(balanced)).select(*PATIENT_COLUMNS)
 
@@ -123,8 +126,9 @@ def shuffle_age_within_group(spark, data_dir):
     return S.shuffle_within_group(c, SEED, "age_group", "age", "patient_id")
 
 
-def balance_to_target(spark, data_dir):
+def balance_to_target(spark, data_dir, share: float = 0.5):
+    """Draw this share of the cleaned patients so that their label sets follow the target mix."""
     # Read by the size count, the pools, the exact counts and the top-up: written once.
     c = materialize(E.clean_rows(spark, data_dir))
-    size = max(1, c.count() // 2)
+    size = max(1, int(c.count() * share))
     return S.balance_to_target(c, size, SEED)

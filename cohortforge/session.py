@@ -56,12 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of a job under the shared root."""
+    """A path of its own for one run of a job under the shared root."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "cohortforge", job, uuid.uuid4().hex)
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return os.path.join(root, "cohortforge", job, uuid.uuid4().hex)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -89,17 +89,21 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # How a null cell is spelled in exported CSV.
 NULL_MARK = "\\N"
-
+# Text made of backslashes and a final N.
+MARK_LIKE = r"^\\+N$"
 
 
 def write_patients_csv(df: DataFrame, path: str) -> None:
     """Write a patient table as CSV with a header; the label set becomes
     JSON text in one quoted cell. Values with commas, quotes or line breaks
     are quoted; an empty string is written as "" and a null as the usual
-    text-export marker \\N, so the two stay distinct (a text value that is
-    exactly \\N reads back as null)."""
+    text-export marker \\N, so the two stay distinct. A text value that looks
+    like the marker gets one more backslash. Outer spaces are kept."""
     out = df.withColumn("diagnoses", X.labels_json("diagnoses"))
+    text = [c for c, t in out.dtypes if t == "string"]
+    out = out.withColumns({c: F.when(F.col(c).rlike(MARK_LIKE), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in text})
     (out.write.option("header", "true").option("escape", '"').option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", NULL_MARK).option("emptyValue", '""').csv(path))
 
 
@@ -109,6 +113,8 @@ def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
     text_schema = ", ".join(f"{c} {'string' if c == 'diagnoses' else t}" for c, t in PATIENT_SCHEMA)
     raw = (spark.read.schema(text_schema).option("header", "true").option("escape", '"').option("quote", '"')
            .option("multiLine", "true").option("nullValue", NULL_MARK).option("emptyValue", "").csv(path))
+    text = [c for c, t in raw.dtypes if t == "string"]
+    raw = raw.withColumns({c: F.when(F.col(c).rlike(MARK_LIKE), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c)) for c in text})
     return raw.withColumn("diagnoses", F.from_json("diagnoses", "array<string>"))
 
 

@@ -17,6 +17,7 @@ bounded by the number of subjects and calendar days, not by the row count.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,12 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     files_per_batch files at a time."""
     spec = T.ALL_TABLES[name]
     path = T.table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
+    table = spark.read.parquet(path)
+    schema, files = table.schema, table.inputFiles()
+    if not files:
+        raise T.MissingInputError(f"{name}: no files at {path}")
+    # A folder's files have names of their own; Spark lists them, whatever store they are in.
+    if os.path.basename(files[0]) != os.path.basename(path):
         raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
     else:
         raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -86,15 +91,18 @@ def latest_admission_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def admissions_stream_latest(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     out, cp = os.path.join(work, "changes"), os.path.join(work, "checkpoint")
     run_to_changes(latest_admission_updates(table_stream(spark, data_dir, "icu_admissions")), out, cp)
-    return latest_admission_table(spark, out)
+    table = os.path.join(work, "latest", uuid.uuid4().hex)  # a new version for each run
+    latest_admission_table(spark, out).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 # --- subjects per diagnosis category ----------------------------------------
 
 
 def category_subject_updates(diagnoses: DataFrame) -> DataFrame:
-    """Running row counts per (category, subject)."""
-    return (diagnoses.select(X.icd9_category("icd9_code").alias("label"), "subject_id")
+    """Running row counts per (category, subject). A row_id that is delivered
+    again counts once, for which the state keeps the row_ids seen."""
+    return (diagnoses.dropDuplicates(["row_id"]).select(X.icd9_category("icd9_code").alias("label"), "subject_id")
             .groupBy("label", "subject_id").agg(F.count(F.lit(1)).alias("code_rows")))
 
 

@@ -30,3 +30,11 @@ def test_request_examples(spark):
     assert c["diagnoses"] == [] and c["icu_required"] is False and c["patient_count"] == 30
     assert (c["age_min"], c["age_max"]) == (18, 65)
     assert d["diagnoses"] == [] and d["confidence"] == 1 / 7
+
+
+def test_numbers_that_tell_an_age_or_a_stay_are_no_patient_count(spark):
+    # The request texts are made up for the test.
+    a, b, c = _tag(spark, ["women over 65 with diabetes", "a 30 year old man", "urgent admissions, short stay of 3 days"])
+    assert (a["age_min"], a["age_max"], a["patient_count"], a["gender"]) == (65, 100, None, "female")
+    assert (b["age_min"], b["age_max"], b["patient_count"], b["gender"]) == (25, 35, None, "male")
+    assert (c["emergency"], c["stay"], c["stay_days"], c["patient_count"]) == (True, "short", 3, None)

@@ -18,7 +18,9 @@ def _tricky(spark):
     base = E.clean_rows(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).limit(3)
     odd = spark.createDataFrame(
         [("PTX1", 70, "f", 'say "hi", ok', "", None, ["DIABETES", "RENAL"], 2, 3, 4, 1.25, None, 0, 0, 1,
-          "elderly", 2, 0, "synthea", "low", "line1\nline2")],
+          "elderly", 2, 0, "synthea", "low", "line1\nline2"),
+         ("PTX2", 70, " padded ", "\\N", "\\\\N", None, [], 0, 3, 4, 1.25, None, 0, 0, 1,
+          "elderly", 2, 0, "synthea", "low", " ")],
         PATIENT_DDL)
     return base.unionByName(odd)
 

@@ -43,3 +43,13 @@ def test_category_and_daily_streams_equal_batch(spark, small_dir, odd_dir, which
     want = adm.groupBy(F.to_date("admittime").alias("admit_day"), "admission_type").agg(
         F.count(F.lit(1)).alias("admissions"), F.count_if(F.col("hospital_expire_flag") == 1).alias("deaths"))
     assert_same_rows(daily, [r.asDict() for r in want.collect()])
+
+
+def test_folder_table_under_a_url_and_repeated_delivery(spark, small_dir):
+    data, work = tempfile.mkdtemp(prefix="stream-table-"), tempfile.mkdtemp(prefix="stream-work-")
+    rows = spark.read.parquet(os.path.join(small_dir, "icu_diagnoses.parquet"))
+    rows.repartition(2).write.parquet(f"file://{data}/icu_diagnoses.parquet")
+    first = J.diagnoses_stream_category_counts(spark, f"file://{data}", work).collect()
+    assert sum(r["code_rows"] for r in first) == rows.count()
+    rows.coalesce(1).write.mode("append").parquet(f"file://{data}/icu_diagnoses.parquet")  # the same rows again
+    assert_same_rows(J.diagnoses_stream_category_counts(spark, f"file://{data}", work), [r.asDict() for r in first])
