@@ -196,7 +196,7 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def without_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
     """docs with n_bytes, n_removed, n_spans and kept: the bytes left of each text.
     With as_text, kept is text: characters that a cut has split are left out."""
-    spans = repeated_spans(docs, length).withColumnRenamed("key", "_key")
+    spans = repeated_spans(docs, length).toDF("_key", "_spans")  # names that the input is not likely to have
     joined = docs.withColumn("_key", document_key()).join(spans, "_key", "left").drop("_key")
     new = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "string" if as_text else "binary"}
 
@@ -204,7 +204,7 @@ def without_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part, rows = batch.slice(first, 500), []
-                for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
+                for text, spans in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist()):
                     data, at, kept = (text or "").encode(), 0, []
                     runs = merged([(s["start"], s["end"]) for s in spans or ()])
                     for a, b in runs:
@@ -213,6 +213,6 @@ def without_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -
                     left = b"".join([*kept, data[at:]])
                     rows.append((len(data), sum(b - a for a, b in runs), len(runs), left.decode(errors="ignore") if as_text else left))
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
-                yield with_columns(part, {n: pa.array(c, k) for n, c, k in zip(new, zip(*rows), kinds)}).drop_columns(["spans"])
+                yield with_columns(part, {n: pa.array(c, k) for n, c, k in zip(new, zip(*rows), kinds)}).drop_columns(["_spans"])
 
-    return joined.mapInArrow(cut, schema_with(joined, new, without=("spans",)))
+    return joined.mapInArrow(cut, schema_with(joined, new, without=("_spans",)))

@@ -157,8 +157,7 @@ class GatedNetwork:
             part = slice(i, i + batch)
             mask = (steps < size[part, None]).astype(np.float32)
             logits[part] = self.forward(vectors[first[part, None] + steps] * mask[:, :, None], mask)
-        order = np.lexsort((-logits, text))
-        worst = order[np.concatenate(([0], np.flatnonzero(np.diff(text)) + 1))] if len(text) else order
+        worst = _greatest(logits, text)
         return logits[worst], worst
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -166,6 +165,12 @@ class GatedNetwork:
         return _sigmoid(a * self.worst_windows(Words(texts))[0].astype(float) + b)
 
 
+def _greatest(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Of each text, in ascending order: the place of its greatest value."""
+    order = np.lexsort((-values, text))
+    return order[np.concatenate(([0], np.flatnonzero(np.diff(text)) + 1))] if len(text) else order
+
+
 def train(texts: list[str], labels: np.ndarray, passes: int = 6, steps: int = 40, batch: int = 256, rate: float = 0.1, seed: int = 1) -> GatedNetwork:
     """Fit the network to labelled texts (0 or 1), both classes weighing the same.
     Each pass finds the worst windows anew and then takes `steps` steps."""
@@ -187,8 +192,12 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 6, steps: int = 40
     net.weights["words"][:, 0] = _log_odds(words.rows, text, labels, WORD_ROWS)
     net.weights["grams"][:, 0] = _log_odds(words.grams, np.repeat(text, words.sizes), labels, GRAM_ROWS)
     text, first, size = net.windows(words)
-    for _ in range(passes):
-        _, worst = net.worst_windows(words)
+    # The untrained network cannot tell which windows are bad; the starting signal can.
+    signal = np.append(net.vectors(words)[:, 0], np.zeros(WINDOW, np.float32))
+    worst = _greatest(np.where(places < size[:, None], signal[first[:, None] + places], -9).max(1), text)
+    for turn in range(passes):
+        if turn:
+            _, worst = net.worst_windows(words)
         chance = r.permutation(len(text))
         other = chance[np.unique(text[chance], return_index=True)[1]]
         chosen = np.concatenate((worst, other[clean]))
