@@ -1,7 +1,7 @@
 """Cutting text where byte-level BPE never merges, and encoding each piece once.
 
 A byte-level BPE pre-tokenizer never joins a non-space character to the white
-space that follows it. Text can therefore be cut into pieces (one optional
+space that follows it, nor a letter to a mark or digit. Text can therefore be cut into pieces (one optional
 space or line break and the characters up to the next white space) whose
 encodings, joined, equal the encoding of the whole text. Pieces repeat, so a
 bounded memory of encoded pieces replaces most of the encoding work.
@@ -12,7 +12,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-_PIECE = re.compile(r"[ \n]?\S+|\s+(?!\S)|\s")
+# A word of common Latin letters is a piece without the marks that follow it;
+# the lookahead leaves words that go on with other letters whole.
+_PIECE = re.compile(r"[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\W\d_])|[ \n]?\S+|\s+(?!\S)|\s")
 # Python counts these four separators as white space, Unicode does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -28,7 +30,7 @@ class PieceEncoder:
     pieces into packed little-endian 32-bit ids. At most `limit` short pieces
     are remembered; the memory is emptied when it is full."""
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000, longest: int = 48):
+    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000, longest: int = 48):
         self.encode_many, self.limit, self.longest = encode_many, limit, longest
         self.known: dict[str, bytes] = {}
 

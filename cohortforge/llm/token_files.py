@@ -178,7 +178,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         doc_ids = reader.doc_ids[part]
                         yield pa.RecordBatch.from_arrays([pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(starts[part]), pa.array(lengths[part]), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32)))], ["doc_id", "start", "n_tokens", "ids"])
 
-    dealt = shards.select("path", "before").repartition("path")
+    # By number, so that few rows with much work each aren't put together in one task.
+    dealt = shards.select("path", "before").repartition(max(1, manifest.count()), "path")
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids array<int>")
 
 
