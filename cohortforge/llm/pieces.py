@@ -30,7 +30,7 @@ class PieceEncoder:
     pieces into packed little-endian 32-bit ids. At most `limit` short pieces
     are remembered; the memory is emptied when it is full."""
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000, longest: int = 48):
+    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], limit: int = 500_000, longest: int = 48):
         self.encode_many, self.limit, self.longest = encode_many, limit, longest
         self.known: dict[str, bytes] = {}
 

@@ -44,7 +44,7 @@ def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
 class ShardWriter:
     """Writes one shard document by document; only the index stays in memory."""
 
-    def __init__(self, sink, level: int = 3):
+    def __init__(self, sink, level: int = 1):
         self.sink, self.packer = sink, zstandard.ZstdCompressor(level=level)
         self.doc_ids, self.table = array("q"), array("I")
 
