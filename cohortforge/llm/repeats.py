@@ -145,7 +145,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     places = stored(keyed.mapInArrow(find, "key struct<doc_id:bigint,mark:bigint>, anchor long, string long, start long, windows long"), "stretches")
     strings = places.groupBy("anchor", "string").agg(F.count("*").alias("copies"), F.first("key").alias("key"), F.first("start").alias("start"), F.first("windows").alias("windows"))
     anchors = strings.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    wanted = strings.join(anchors, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "string", "copies", "start", "windows")).alias("wanted"))
+    wanted = stored(strings.join(anchors, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "string", "copies", "start", "windows")).alias("wanted")), "wanted-stretches")
 
     def fetch(batches):
         for batch in batches:
@@ -173,9 +173,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         anchor, string = (np.array([r[i] for r in rows], np.int64)[owner] for i in (0, 1))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, string, first, end)], ["anchor", "string", "first", "end"])
 
-    found = fetched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(judge, "anchor long, string long, first long, end long")
+    found = stored(fetched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(judge, "anchor long, string long, first long, end long"), "repeated-windows")
     spans = places.join(found, ["anchor", "string"]).select("key", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end") + (length - 1)).alias("end")).alias("span"))
-    return spans.groupBy("key").agg(F.collect_list("span").alias("spans"))
+    return stored(spans.groupBy("key").agg(F.collect_list("span").alias("spans")), "repeated-spans")
 
 
 def document_key() -> Column:
