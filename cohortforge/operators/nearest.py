@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions import draws
 from ..session import checkpoint_root, materialize
+from .ranks import counted_quantiles
 
 
 def _vec(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -136,15 +137,15 @@ def dcr_per_row(real: DataFrame, synth: DataFrame, cols: Sequence[str], seed: in
 
 def summarize(per_row: DataFrame) -> DataFrame:
     """n_synth, weighted mean, median (middle pair averaged) and population std."""
-    W = F.sum("_w")
-    mean = F.sum(F.col("_w") * F.col("dcr")) / W
-    msq = F.sum(F.col("_w") * F.col("dcr") * F.col("dcr")) / W
-    return per_row.agg(
-        W.cast("bigint").alias("n_synth"),
-        mean.alias("dcr_mean"),
-        F.percentile(F.col("dcr"), F.lit(0.5), F.col("_w")).alias("dcr_median"),
-        F.sqrt(F.greatest(msq - mean * mean, F.lit(0.0))).alias("dcr_std"),
-    )
+    counted = materialize(per_row.groupBy(F.lit("dcr").alias("what"), F.col("dcr").alias("v")).agg(F.sum("_w").alias("n")))
+    N = F.sum("n")
+    mean = F.sum(F.col("n") * F.col("v")) / N
+    msq = F.sum(F.col("n") * F.col("v") * F.col("v")) / N
+    one = counted.agg(
+        F.lit("dcr").alias("what"), N.cast("bigint").alias("n_synth"), mean.alias("dcr_mean"),
+        F.sqrt(F.greatest(msq - mean * mean, F.lit(0.0))).alias("dcr_std"))
+    median = counted_quantiles(counted, ["what"], [0.5]).select("what", F.col("q")[0].alias("dcr_median"))
+    return one.join(median, "what", "left").select("n_synth", "dcr_mean", "dcr_median", "dcr_std")
 
 
 def closest_record(real: DataFrame, synth: DataFrame, cols: Sequence[str], seed: int = 42, pivots: int = 16,

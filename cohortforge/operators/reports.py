@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
+from .ranks import column_quantiles
 
 
 def _long(one_row: DataFrame, metrics: list[tuple[str, str]], key: str = "") -> DataFrame:
@@ -160,8 +161,8 @@ def cohort_summary(df: DataFrame) -> DataFrame:
     aggs = []
     names = []
     for c in num:
-        aggs += [F.avg(c).alias(f"mean__{c}"), F.median(c).alias(f"median__{c}")]
-        names += [("mean", c), ("median", c)]
+        aggs.append(F.avg(c).alias(f"mean__{c}"))
+        names.append(("mean", c))
     for c in rates:
         aggs.append(F.avg(c).alias(f"rate__{c}"))
         names.append(("rate", c))
@@ -172,7 +173,9 @@ def cohort_summary(df: DataFrame) -> DataFrame:
             for m, k in names
         ]
     )
-    scalars = one.select(F.inline(arr))
+    medians = column_quantiles(df, num, [0.5]).select(
+        F.lit("median").alias("metric"), F.col("column_name").alias("key"), F.col("q")[0].alias("value"))
+    scalars = one.select(F.inline(arr)).unionByName(medians)
     cats = {
         "count_gender": "gender",
         "count_age_group": "age_group",
@@ -258,11 +261,8 @@ def top_values(df: DataFrame, k: int = 10) -> DataFrame:
                     (F.col("n") / F.col("_tot")).alias("share"))
 
 
-def table_profile(df: DataFrame, exact: bool = True, top_columns: int = 5, top_n: int = 5) -> DataFrame:
-    """Generic profile as (column_name, stat, value_text, value) rows.
-
-    Quartiles are exact by default; pass exact=False on very large tables to
-    use percentile_approx, which needs bounded memory per column."""
+def table_profile(df: DataFrame, top_columns: int = 5, top_n: int = 5) -> DataFrame:
+    """Generic profile as (column_name, stat, value_text, value) rows, with exact quartiles."""
     from pyspark.sql.types import NumericType, StringType
 
     fields = df.schema.fields
@@ -273,12 +273,10 @@ def table_profile(df: DataFrame, exact: bool = True, top_columns: int = 5, top_n
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"nulls__{f.name}"))
     for c in numeric:
         v = F.col(c).cast("double")
-        q = (lambda p: F.percentile(v, p)) if exact else (lambda p: F.percentile_approx(v, p, 10000).cast("double"))
         aggs += [
             F.count(v).alias(f"count__{c}"), F.avg(v).alias(f"mean__{c}"),
             F.stddev_samp(v).alias(f"std__{c}"), F.min(v).alias(f"min__{c}"),
-            q(0.25).alias(f"q1__{c}"), q(0.5).alias(f"median__{c}"),
-            q(0.75).alias(f"q3__{c}"), F.max(v).alias(f"max__{c}"),
+            F.max(v).alias(f"max__{c}"),
         ]
     one = df.agg(*aggs)
     items = [
@@ -288,7 +286,7 @@ def table_profile(df: DataFrame, exact: bool = True, top_columns: int = 5, top_n
                  F.lit(None).cast("string").alias("value_text"), F.lit(float(len(fields))).alias("value")),
     ]
     for c in numeric:
-        for s in ["count", "mean", "std", "min", "q1", "median", "q3", "max"]:
+        for s in ["count", "mean", "std", "min", "max"]:
             items.append(F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("stat"),
                                   F.lit(None).cast("string").alias("value_text"),
                                   F.col(f"{s}__{c}").cast("double").alias("value")))
@@ -300,6 +298,10 @@ def table_profile(df: DataFrame, exact: bool = True, top_columns: int = 5, top_n
         )
     stacked = one.select(F.inline(F.array(*items))).toDF("column_name", "stat", "value_text", "value")
     stacked = stacked.where((F.col("stat") != "nulls") | (F.col("value") > 0))
+    if numeric:
+        quartiles = F.array(*[F.struct(F.lit(s).alias("stat"), F.lit(None).cast("string").alias("value_text"), F.col("q")[i].alias("value"))
+                              for i, s in enumerate(["q1", "median", "q3"])])
+        stacked = stacked.unionByName(column_quantiles(df, numeric, [0.25, 0.5, 0.75]).select("column_name", F.inline(quartiles)))
     if text:
         long = df.select(*[F.col(c) for c in text]).unpivot([], text, "column_name", "value_text")
         g = long.where(F.col("value_text").isNotNull()).groupBy("column_name", "value_text").agg(
