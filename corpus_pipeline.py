@@ -22,9 +22,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of least doc_id of every SimHash group."""
-    groups = simhash.near_duplicate_groups(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of every SimHash group: the one of least doc_id, one without an id only if none has one."""
+    # Ids may be null or repeated, so rows get numbers; written, because a second reading could number them otherwise.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, distance=4)
+    ranked = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +41,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontamination.leaked_items(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Found by text: a document without an id can leak too, and one that shares its id with a leak need not.
+    marked = docs.withColumn("_mark", F.xxhash64(F.coalesce("text", F.lit(""))))
+    leaks = decontamination.leaked_items(marked.select(F.col("_mark").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
+    return marked.join(leaks.select(F.col("doc_id").alias("_mark")).distinct(), "_mark", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
