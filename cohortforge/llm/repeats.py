@@ -13,6 +13,9 @@ of their copies go.
    the content says so. A suffix array of the phrases tells how far each place
    matches another; a window whose whole phrases match nowhere is ruled out.
    What is left is compared exactly by 64-bit fingerprints.
+4. An anchor inside a footer or licence line has as many different stretches as
+   there are texts around it. If they are too long for one task, their windows
+   are dealt out by fingerprint instead: equal windows still meet.
 
 The documents' text is shuffled twice, everything else is small numbers.
 
@@ -34,7 +37,8 @@ from .suffix_order import longest_shared, suffix_array
 
 ANCHOR, CUT = 64, 8  # bytes of an anchor, and of the string that decides on a phrase cut
 CHUNK = 1 << 17  # windows looked at together, which bounds memory for very long texts
-BLOCK = 1 << 21  # bytes of stretches sorted together, unless one anchor has more
+BLOCK = 1 << 21  # bytes of stretches sorted together, and one anchor's more at most
+LARGE = 1 << 20  # bytes of different stretches from which an anchor's windows are dealt out
 
 
 class Fingerprints:
@@ -94,14 +98,21 @@ def stretches(text: bytes, length: int):
         yield anchors, prints.of(starts, ends - 1 + length), starts + first, ends - starts
 
 
+def window_places(texts: list[bytes], length: int):
+    """The joined texts, where each begins, and for every window its text and its place in it."""
+    sizes = np.array([len(t) for t in texts])
+    windows = sizes - length + 1
+    owner = np.repeat(np.arange(len(texts)), windows)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes, owner, within
+
+
 def repeated_windows(texts: list[bytes], copies: np.ndarray, length: int):
     """For stretches that hold every anchor's whole group: (stretch, first, end)
     arrays, one entry for each run of windows that occur elsewhere."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    data, offsets, owner, within = window_places(texts, length)
     sizes = np.array([len(t) for t in texts])
-    offsets, windows = np.cumsum(sizes) - sizes, sizes - length + 1
-    owner = np.repeat(np.arange(len(texts)), windows)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    windows = sizes - length + 1
     starts = offsets[owner] + within
     prints = Fingerprints(data)
     # Phrase cuts: about every 64th place, chosen by the bytes that follow it.
@@ -144,17 +155,17 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     places = stored(keyed.mapInArrow(find, "key struct<doc_id:bigint,mark:bigint>, anchor long, string long, start long, windows long"), "stretches")
     strings = places.groupBy("anchor", "string").agg(F.count("*").alias("copies"), F.first("key").alias("key"), F.first("start").alias("start"), F.first("windows").alias("windows"))
-    anchors = strings.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    wanted = stored(strings.join(anchors, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "string", "copies", "start", "windows")).alias("wanted")), "wanted-stretches")
+    anchors = strings.groupBy("anchor").agg(F.sum("copies").alias("copies"), (F.sum(F.col("windows") + (length - 1)) > LARGE).alias("large")).where("copies > 1").select("anchor", "large")
+    wanted = stored(strings.join(anchors, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "string", "copies", "start", "windows", "large")).alias("wanted")), "wanted-stretches")
 
     def fetch(batches):
         for batch in batches:
             for text, asked in zip(batch.column(0), batch.column(1)):
                 text, rows = text.as_buffer().to_pybytes(), pa.array(asked.values).flatten()
                 pieces = pa.array([text[a : a + n + length - 1] for a, n in zip(rows[3].to_pylist(), rows[4].to_pylist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows[:3], pieces], ["anchor", "string", "copies", "piece"])
+                yield pa.RecordBatch.from_arrays([*rows[:3], pieces, rows[5]], ["anchor", "string", "copies", "piece", "large"])
 
-    fetched = keyed.join(wanted, "key").select("text", "wanted").mapInArrow(fetch, "anchor long, string long, copies long, piece binary")
+    fetched = stored(keyed.join(wanted, "key").select("text", "wanted").mapInArrow(fetch, "anchor long, string long, copies long, piece binary, large boolean"), "stretch-texts")
 
     def judge(batches):
         held, size = [], 0
@@ -173,7 +184,31 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         anchor, string = (np.array([r[i] for r in rows], np.int64)[owner] for i in (0, 1))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, string, first, end)], ["anchor", "string", "first", "end"])
 
-    found = stored(fetched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(judge, "anchor long, string long, first long, end long"), "repeated-windows")
+    def spread(batches):
+        for batch in batches:
+            for i in range(0, len(batch), 200):
+                part = batch.slice(i, 200)
+                data, offsets, owner, within = window_places(part.column(3).to_pylist(), length)
+                starts = offsets[owner] + within
+                prints = Fingerprints(data).of(starts, starts + length)
+                yield pa.RecordBatch.from_arrays([*(part.column(k).take(pa.array(owner)) for k in range(3)), pa.array(within), pa.array(prints.view(np.int64))], ["anchor", "string", "copies", "place", "print"])
+
+    def runs(batches):
+        for batch in batches:
+            if len(batch):
+                places = batch.column(2).flatten().to_numpy()
+                owner = np.repeat(np.arange(len(batch)), batch.column(2).value_lengths().to_numpy())
+                opens = np.flatnonzero(np.append(True, (places[1:] != places[:-1] + 1) | (owner[1:] != owner[:-1])))
+                ends = places[np.append(opens[1:], len(places)) - 1] + 1
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(owner[opens])) for k in range(2)), pa.array(places[opens]), pa.array(ends)], ["anchor", "string", "first", "end"])
+
+    kind = "anchor long, string long, first long, end long"
+    windows = fetched.where("large").mapInArrow(spread, "anchor long, string long, copies long, place long, print long")
+    # Written first: the planner then knows its true size and broadcasts it only if it is small.
+    again = stored(windows.groupBy("print").agg(F.sum("copies").alias("copies")).where("copies > 1").select("print"), "repeated-prints")
+    dealt = windows.join(again, "print").groupBy("anchor", "string").agg(F.sort_array(F.collect_list("place")).alias("places")).mapInArrow(runs, kind)
+    whole = fetched.where("not large").drop("large").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(judge, kind)
+    found = stored(whole.union(dealt), "repeated-windows")
     spans = places.join(found, ["anchor", "string"]).select("key", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end") + (length - 1)).alias("end")).alias("span"))
     return stored(spans.groupBy("key").agg(F.collect_list("span").alias("spans")), "repeated-spans")
 

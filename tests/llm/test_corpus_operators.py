@@ -127,8 +127,9 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_order.suffix_array(s).tolist() == sorted(range(len(s)), key=lambda i: s[i:].tolist())
 
 
-@pytest.mark.parametrize("length", [100, 400])
-def test_repeated_strings_equal_brute_force(docs, texts, length):
+@pytest.mark.parametrize("length, large", [(100, repeats.LARGE), (400, repeats.LARGE), (100, 0), (400, 0)])
+def test_repeated_strings_equal_brute_force(docs, texts, length, large, monkeypatch):
+    monkeypatch.setattr(repeats, "LARGE", large)
     data, seen = [(i, (t or "").encode()) for i, t in texts], {}
     for _, b in data:
         for k in range(len(b) - length + 1):
@@ -146,6 +147,23 @@ def test_repeated_strings_equal_brute_force(docs, texts, length):
     assert repeats.without_repeats(docs.limit(0), length).count() == 0
 
 
+def test_a_common_footer_never_fills_one_task(spark, monkeypatch):
+    # Made-up pages: one footer with other text around it in each; the first five also share the words before it.
+    footer, before, judge = prose(70, 60)[:250], prose(71, 60)[:200], repeats.repeated_windows
+    texts = [f"{prose(200 + i, 80)} {before if i < 5 else ''}{footer}{prose(400 + i, 80)}" for i in range(150)]
+    pages = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+
+    def bounded(pieces, copies, length):
+        assert sum(map(len, pieces)) < 25_000
+        return judge(pieces, copies, length)
+
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    monkeypatch.setattr(repeats, "BLOCK", 10_000)
+    monkeypatch.setattr(repeats, "LARGE", 10_000, raising=False)
+    removed = {r["doc_id"]: r["n_removed"] for r in repeats.without_repeats(pages, 400).collect()}
+    assert all(removed[i] >= 450 if i < 5 else removed[i] == 0 for i in range(150))
+
+
 def test_leaks_equal_exact_containment(spark, docs, texts):
     words = prose(1, 90).split()
     items = [(1, " ".join(words[10:40])), (2, " ".join(words[50:70] + ["other"] * 30)), (3, None), (4, "too short"), (5, " ".join(words[10:40]).upper()), (6, " ".join([*words[10:60], "changed", *words[60:80]]))]
