@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -227,6 +228,21 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert [r["vec_id"] for r in got if (r["query_id"], r["rank"]) == (100, 1)] == [3]
 
 
+def test_a_crowded_bucket_is_searched_in_parts(spark, monkeypatch):
+    r = np.random.default_rng(3)
+    ids, data = np.arange(6000), r.normal(size=(6000, 4))
+    queries, best = (ids, data, np.linalg.norm(data, axis=1)), [[] for _ in ids]
+    tracemalloc.start()
+    neighbours.keep_nearest(best, queries, tuple(x[:4000] for x in queries), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6000 * 4000 * 8 and all(len(b) == 5 for b in best)  # less than all scores at once
+    rows = spark.createDataFrame([(i, data[i % 300 if i % 3 else 0].tolist()) for i in range(600)], "vec_id long, embedding array<double>")
+    want = sorted(neighbours.nearest(rows, F.col("vec_id") % 5 == 0).collect())
+    monkeypatch.setattr(neighbours, "SHARE", 10)
+    assert sorted(neighbours.nearest(rows, F.col("vec_id") % 5 == 0).collect()) == want
+
+
 def test_fuzzy_passages(spark, docs):
     changed = prose(1, 90).split()
     changed[30], changed[61] = "other", "word"
