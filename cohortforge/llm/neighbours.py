@@ -8,7 +8,8 @@ bucket's vectors and the queries that look into it meet in one task, which
 streams the vectors past the queries and keeps the best few of each; the finds
 of all buckets are then merged. Scores are exact cosines in double precision.
 If very many queries look into one bucket, they are dealt to several tasks, each
-with all of the bucket's vectors.
+with all of the bucket's vectors. Queries that found fewer than k rows are
+compared with all vectors.
 
 Vectors that are null, all zero, or hold a null or non-finite component take no
 part. Vectors of another length than the first are an error. Equal scores go to
@@ -24,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 SHARE = 20_000  # queries of one bucket that a task takes
 BLOCK = 1000  # queries multiplied at once with a batch of vectors
 
@@ -119,7 +122,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8, f
                 keep_nearest(best, queries, (owners[a:b], data[a:b], norms[a:b]), k)
         yield from finish()
 
-    met = dealt.repartition("table", "bucket", "part").sortWithinPartitions("table", "bucket", "part", "stored").mapInArrow(meet, "query_id long, vec_id long, score double")
-    merged = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def ranked(dealt):
+        met = dealt.repartition("table", "bucket", "part").sortWithinPartitions("table", "bucket", "part", "stored").mapInArrow(meet, "query_id long, vec_id long, score double")
+        merged = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    found = stored(ranked(dealt), "nearest")
+    short = rows.where("asks").join(found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
+    if short.isEmpty():
+        return found
+    # Every block of vectors meets all of these queries.
+    block, blocks = F.pmod(F.xxhash64("vec_id"), F.lit(64)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(63).cast("long")))
+    whole, asking = (x.select(F.lit(0).alias("table"), b.alias("bucket"), F.lit(0).alias("part"), F.lit(s).alias("stored"), "vec_id", "embedding") for x, b, s in ((rows, block, True), (short, blocks, False)))
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(ranked(whole.union(asking)))

@@ -228,6 +228,12 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert [r["vec_id"] for r in got if (r["query_id"], r["rank"]) == (100, 1)] == [3]
 
 
+def test_far_vectors_are_found_when_there_are_few(spark):
+    rows = spark.createDataFrame([(0, [1.0] * 8), (1, [-1.0] * 8), (2, [1.0, -1.0] * 4)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(rows, F.col("vec_id") == 0).collect()
+    assert [(r["rank"], r["vec_id"], round(r["score"], 9)) for r in sorted(got)] == [(1, 2, 0.0), (2, 1, -1.0)]
+
+
 def test_a_crowded_bucket_is_searched_in_parts(spark, monkeypatch):
     r = np.random.default_rng(3)
     ids, data = np.arange(6000), r.normal(size=(6000, 4))
