@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, language, neighbours, passages, quality, repeats, simhash, token_files, toxicity
-from .storage import table
+from . import bpe, decontamination, language, lexical_search, mixing, neighbours, passages, quality, repeats, simhash, token_files, toxicity, vector_codes
+from .groups import join_totals
+from .storage import stored, table
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -80,3 +82,23 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, from heuristics that label each other."""
     return quality.score_quality(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality", "weak_label", (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight codebook entries for every embedding, and the error of its label's embeddings together."""
+    coded, codebooks = vector_codes.compress(table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = stored(coded, "vector-codes")
+    by_label = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("vectors")), "label-errors")
+    code = F.lower(F.array_join(F.transform("code", lambda entry: F.lpad(F.hex(entry), 2, "0")), ""))
+    return join_totals(coded, by_label, "label", "vectors").select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of all sources takes each document, in words."""
+    return mixing.mix_sources(table(spark, data_dir, "documents"))
