@@ -1,101 +1,79 @@
-"""Cohort criteria mentioned in free text, as column expressions.
+"""Cohort criteria that a free-text request mentions, as column expressions.
 
-Every row of a text table (request logs, eligibility texts) is tagged with
-the diagnoses, logic, age range, gender, flags and patient count it
-mentions. Keywords match from the start of a word, so "dm" does not fire
-inside "admission"; negated phrases ("non-icu") are checked before the
-positive ones. The result is data to group or join; it plans nothing.
+A criterion is a list of choices, each a value and the phrases that ask for it;
+the first choice with a phrase in the text counts. Phrases match from the start
+of a word ("complex" also finds "complexity"), in any case, and line breaks,
+repeated spaces and hyphens between letters read as one space. Diagnoses are
+found with the keywords that tag condition descriptions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Keywords per diagnosis category for request texts, in category order.
-REQUEST_KEYWORDS = {
-    "DIABETES": ["diabetes", "diabetic", "dm", "glucose"],
-    "CARDIOVASCULAR": ["cardiovascular", "cardiac", "heart", "cvd", "coronary"],
-    "HYPERTENSION": ["hypertension", "hypertensive", "high blood pressure", "htn"],
-    "RENAL": ["renal", "kidney", "nephritis", "dialysis", "ckd"],
-    "RESPIRATORY": ["respiratory", "pulmonary", "copd", "asthma", "pneumonia", "lung"],
-    "SEPSIS": ["sepsis", "septic", "infection", "bacteremia"],
-    "NEUROLOGICAL": ["neurological", "stroke", "seizure", "brain", "neuro"],
-    "TRAUMA": ["trauma", "fracture", "injury", "accident"],
-    "CANCER": ["cancer", "tumor", "malignant", "oncology", "carcinoma"],
-}
+from . import vocab
+
+START, END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+NUMBER = r"(\d{1,9})"
 
-# Phrases that ask for all of several diagnoses, or any of them.
-AND_PHRASES = [" and ", " with ", " plus ", " alongside ", " combined with ", " having both "]
-OR_PHRASES = [" or ", " either ", " any of ", " one of "]
-STAY_DAYS = r"(\d+)\s*days?\b"
+# Age ranges: a phrase, and the bounds it asks for. A bound that is a column index takes that number of the phrase.
+AGES = [
+    (f"aged? {NUMBER}-{NUMBER}", "first", "second"),
+    (f"over {NUMBER}", "first", 100),
+    (f"under {NUMBER}", 18, "first"),
+    ("(?:elderly|old|geriatric)", 65, 100),
+    ("(?:young|adult)", 18, 65),
+    ("(?:pediatric|child)", 0, 18),
+]
+PATIENTS = [f"{START}generate {NUMBER}", f"{START}create {NUMBER}", f"{START}{NUMBER} patients", f"{START}sample size {NUMBER}", f"^{NUMBER}"]
 
 
-def _words(words: list[str]) -> str:
-    return r"\b(?:" + "|".join(w.replace(" ", r"\s+") for w in words) + ")"
+def request_text(text: Column) -> Column:
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\s+|(?<=\p{L})-(?=\p{L})", " ")
+    return F.trim(F.regexp_replace(spaced, " +", " "))
 
 
-def _contains_any(t: Column, phrases: list[str]) -> Column:
-    out = F.lit(False)
-    for p in phrases:
-        out = out | t.contains(p)
-    return out
+def any_of(phrases: Iterable[str], whole: bool = False) -> str:
+    return f"{START}(?:{'|'.join(phrases)}){END if whole else ''}"
 
 
-def _int(t: Column, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract(t, pattern, group).try_cast("int")
+def first_choice(text: Column, choices: list[tuple[object, list[str]]], whole: bool = False) -> Column:
+    """The value of the first choice with a phrase in text, else null."""
+    found = [F.when(text.rlike(any_of(phrases, whole)), F.lit(value)) for value, phrases in choices]
+    return F.coalesce(*found)
 
 
 def criteria_columns(text: Column) -> dict[str, Column]:
-    t = F.lower(F.coalesce(text, F.lit("")))
-    dx = F.array_compact(F.array(*[F.when(t.rlike(_words(kws)), F.lit(lab)) for lab, kws in REQUEST_KEYWORDS.items()]))
-    has_and, has_or = _contains_any(t, AND_PHRASES), _contains_any(t, OR_PHRASES)
-    logic = (F.when(F.size(dx) <= 1, "OR").when(has_and & ~has_or, "AND").when(has_or & ~has_and, "OR")
-             .when(t.contains(" and ") & (F.size(dx) == 2), "AND").otherwise("OR"))
-
-    # "a 30 year old man" says the same as "age 30"
-    t = F.regexp_replace(t, r"\b(\d+)[\s-]*(?:years?|yrs?)[\s-]*old\b", "age $1")
-    rng = r"\b(?:aged?)\s*(\d+)\s*-\s*(\d+)"
-    over, under, exact = r"\bover\s+(\d+)", r"\bunder\s+(\d+)", r"\bage\s+(\d+)\b(?!\s*-)"
-    lo = (F.when(t.rlike(rng), _int(t, rng, 1)).when(t.rlike(over), _int(t, over))
-          .when(t.rlike(under), F.lit(18)).when(t.rlike(exact), _int(t, exact) - 5)
-          .when(t.rlike(_words(["elderly", "old", "geriatric"])), F.lit(65))
-          .when(t.rlike(_words(["young", "adult"])), F.lit(18))
-          .when(t.rlike(_words(["pediatric", "child"])), F.lit(0)))
-    hi = (F.when(t.rlike(rng), _int(t, rng, 2)).when(t.rlike(over), F.lit(100))
-          .when(t.rlike(under), _int(t, under)).when(t.rlike(exact), _int(t, exact) + 5)
-          .when(t.rlike(_words(["elderly", "old", "geriatric"])), F.lit(100))
-          .when(t.rlike(_words(["young", "adult"])), F.lit(65))
-          .when(t.rlike(_words(["pediatric", "child"])), F.lit(18)))
-    lo_c = F.least(F.greatest(lo, F.lit(0)), F.lit(100))
-    hi_c = F.least(F.greatest(hi, F.lit(0)), F.lit(100))
-    valid = lo_c.isNotNull() & hi_c.isNotNull() & (lo_c < hi_c)
-
-    gender = F.when(t.rlike(r"\b(?:female|females|women|woman)\b"), "female").when(t.rlike(r"\b(?:male|males|men|man)\b"), "male")
-    icu = (F.when(t.rlike(r"\b(?:non-icu|no\s+icu|without\s+icu|not\s+in\s+icu)"), F.lit(False))
-           .when(t.rlike(_words(["icu", "intensive care", "critical"])), F.lit(True)))
-    mortality = (F.when(t.rlike(_words(["survived", "survivor"])), F.lit(False))
-                 .when(t.rlike(_words(["mortality", "death", "died"])), F.lit(True)))
-    risk = (F.when(t.rlike(r"\b(?:high[\s-]risk|severe)"), "high")
-            .when(t.rlike(r"\b(?:low[\s-]risk|mild)"), "low"))
-    complexity = F.when(t.rlike(_words(["complex", "multiple", "comorbid"])), "high")
-
-    count_pat = r"\b(?:generate|create)\s+(\d+)|(\d+)\s+patients\b|\bsample\s+size\s+of\s+(\d+)"
-    explicit = F.coalesce(_int(t, count_pat, 1), _int(t, count_pat, 2), _int(t, count_pat, 3))
-    # Any other number counts as the size, unless it tells an age or a stay.
-    rest = F.regexp_replace(t, rng + "|" + over + "|" + under + "|" + exact + "|" + STAY_DAYS, " ")
-    count = F.coalesce(explicit, _int(rest, r"(\d+)"))
-    emergency = (F.when(t.rlike(_words(["emergency", "urgent", "acute", "emergent"])), F.lit(True))
-                 .when(t.rlike(_words(["elective", "planned", "scheduled"])), F.lit(False)))
-    stay = (F.when(t.rlike(r"\bshort\s+stay|\bbrief"), "short").when(t.rlike(r"\blong\s+stay|\bextended"), "long"))
-
-    fields = [F.size(dx) > 0, F.lit(True), valid, gender.isNotNull(), icu.isNotNull(), mortality.isNotNull(),
-              risk.isNotNull(), complexity.isNotNull()]
-    confidence = F.least(sum(f.cast("int") for f in fields) / 7.0, F.lit(1.0))
+    t = request_text(text)
+    keywords = {label: words for label, words in vocab.condition_keywords().items() if label != "OTHER"}
+    diagnoses = F.array_compact(F.array(*[F.when(t.rlike(any_of(keywords[label])), F.lit(label)) for label in sorted(keywords)]))
+    every = any_of(word for words in keywords.values() for word in words)
+    between = F.regexp_extract(t, f"{every}(.*){every}", 1)
+    joined = between.rlike(any_of(["and", "with", "plus"], whole=True)) & ~between.rlike(any_of(["or"], whole=True))
+
+    def bound(which: int) -> Column:
+        """Of the first age phrase found."""
+        cases = F
+        for phrase, *bounds in AGES:
+            value = bounds[which]
+            if isinstance(value, str):
+                value = F.regexp_extract(t, START + phrase, ("first", "second").index(value) + 1).try_cast("int")
+            cases = cases.when(t.rlike(START + phrase), value)
+        return cases
+
+    number = F.coalesce(*[F.regexp_extract(t, pattern, 1).try_cast("bigint") for pattern in PATIENTS])
     return {
-        "diagnoses": dx, "diagnosis_logic": logic,
-        "age_min": F.when(valid, lo_c), "age_max": F.when(valid, hi_c),
-        "gender": gender, "icu_required": icu, "mortality": mortality, "risk_level": risk,
-        "complexity": complexity, "emergency": emergency, "stay_days": _int(t, STAY_DAYS), "stay": stay,
-        "patient_count": count, "confidence": confidence,
+        "diagnoses": diagnoses,
+        "logic": F.when((F.size(diagnoses) > 1) & joined, "AND").otherwise("OR"),
+        "age_min": bound(0),
+        "age_max": bound(1),
+        "gender": first_choice(t, [("female", ["female", "women"]), ("male", ["male", "men"])], whole=True),
+        "icu": first_choice(t, [(False, ["non icu"]), (True, ["icu", "intensive care", "critical"])]),
+        "mortality": first_choice(t, [(True, ["mortality", "death", "died"]), (False, ["survived", "survivor"])]),
+        "risk_level": first_choice(t, [("high", ["high risk", "severe"]), ("low", ["low risk", "mild"])]),
+        "complexity": first_choice(t, [("high", ["complex", "multiple", "comorbid"])]),
+        "patients": number,
     }

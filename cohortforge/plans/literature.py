@@ -1,45 +1,40 @@
-"""Articles read from bulk citation XML."""
+"""Literature jobs: articles from bulk citation XML, and the evidence for cohort requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import literature as L
+from ..session import work_dir
+from ..sources import extract as E
 from ..sources import tables as T
 
 
-def _text(xml: Column, path: str) -> Column:
-    """Text of the first element at a path, inline tags removed; null if absent or empty."""
-    return F.nullif(F.trim(F.xpath_string(xml, F.lit(path))), F.lit(""))
-
-
-def parse_articles(citations: DataFrame) -> DataFrame:
-    """One row per article from citations (row_id, xml).
-
-    Records that are cut off or have no id are left out. Of several records
-    with one id the latest revision, by row_id, counts. A labelled part of an
-    abstract starts with its label; groups without a last name are no authors."""
-    whole = citations.where(F.rtrim("xml").endswith("</PubmedArticle>"))
-    xml = F.col("xml")
-    parts = F.transform(
-        F.regexp_extract_all(xml, F.lit(r"(?s)<AbstractText\b[^>]*>.*?</AbstractText>"), F.lit(0)),
-        lambda p: F.concat(F.coalesce(F.concat(_text(p, "/AbstractText/@Label"), F.lit(": ")), F.lit("")), _text(p, "/AbstractText")))
-    authors = F.transform(
-        F.regexp_extract_all(xml, F.lit(r"(?s)<Author\b.*?</Author>"), F.lit(0)),
-        lambda a: F.concat(_text(a, "/Author/LastName"), F.coalesce(F.concat(F.lit(" "), _text(a, "/Author/ForeName")), F.lit(""))))
-    read = whole.select(
-        "row_id", _text(xml, "//PMID").alias("pmid"),
-        F.coalesce(_text(xml, "//ArticleTitle"), F.lit("No title available")).alias("title"),
-        F.coalesce(F.nullif(F.array_join(parts, " "), F.lit("")), F.lit("No abstract available")).alias("abstract"),
-        F.array_compact(authors).alias("authors"),
-        F.coalesce(_text(xml, "//Journal/Title"), F.lit("Unknown journal")).alias("journal"),
-        F.coalesce(_text(xml, "//PubDate/Year").try_cast("int"), F.lit(0)).alias("year"),
-        _text(xml, "//ArticleId[@IdType='doi']").alias("doi"),
-    )
-    latest = Window.partitionBy("pmid").orderBy(F.desc("row_id"))
-    return read.where("pmid is not null").withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n", "row_id")
+def scan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All articles of the citation table. Records that cannot be read are
+    written beside the articles, with row_id and reason."""
+    out = work_dir(spark, "scan_articles")
+    articles, set_aside = L.parse_citations(spark.read.parquet(T.table_path(data_dir, "article_xml")))
+    set_aside.write.parquet(os.path.join(out, "set_aside"))
+    articles.write.parquet(os.path.join(out, "articles"))
+    return spark.read.parquet(os.path.join(out, "articles"))
+
 
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(T.table_path(data_dir, "cohort_requests"))
 
-def scan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All articles of the citation table."""
-    return parse_articles(spark.read.parquet(T.table_path(data_dir, "article_xml")))
+
+def rank_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best articles for every cohort request."""
+    return L.rank_articles(scan_articles(spark, data_dir), requests(spark, data_dir))
+
+
+def research_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort request, how many patients it fits, how they fared, and its articles."""
+    asked = requests(spark, data_dir)
+    ranked = rank_articles(spark, data_dir).groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("rank", "pmid")))["pmid"].alias("articles"))
+    facts = L.patients_per_request(E.clean_rows(spark, data_dir), asked)
+    return facts.join(ranked, "request_id", "left").withColumn("articles", F.coalesce("articles", F.array().cast("array<string>")))

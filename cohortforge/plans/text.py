@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.criteria import criteria_columns
+from ..sources import tables as T
 
 
 def extract_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every document's whole text with the cohort criteria it mentions."""
-    docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet").select("doc_id", "text")
-    cols = criteria_columns(F.col("text"))
-    return docs.select("doc_id", *[c.alias(n) for n, c in cols.items()])
+    """Tag every free-text request with the cohort criteria it mentions."""
+    requests = spark.read.parquet(T.table_path(data_dir, "request_texts"))
+    return requests.select("text_id", *[c.alias(n) for n, c in criteria_columns(F.col("text")).items()])

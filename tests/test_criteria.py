@@ -1,40 +1,39 @@
-"""Criteria tagging on made-up request texts."""
+"""Criteria found in request texts. All texts are made up for the test."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortforge.functions.criteria import criteria_columns
-
-
-def _tag(spark, texts):
-    df = spark.createDataFrame([(t,) for t in texts], "text string")
-    cols = criteria_columns(F.col("text"))
-    return [r.asDict() for r in df.select(*[c.alias(n) for n, c in cols.items()]).collect()]
-
-
-def test_request_examples(spark):
-    # The request texts are made up for the test.
-    rows = _tag(spark, [
-        "Generate 200 elderly female patients with diabetes and hypertension in the ICU",
-        "patients aged 45-75 with stroke or sepsis who survived",
-        "non-icu admission for a young adult, 30 patients",  # 'dm' inside 'admission' must not fire
-        "",
-    ])
-    a, b, c, d = rows
-    assert a["diagnoses"] == ["DIABETES", "HYPERTENSION"] and a["diagnosis_logic"] == "AND"
-    assert (a["age_min"], a["age_max"]) == (65, 100) and a["gender"] == "female"
-    assert a["icu_required"] is True and a["patient_count"] == 200
-    assert b["diagnoses"] == ["SEPSIS", "NEUROLOGICAL"] and b["diagnosis_logic"] == "OR"
-    assert (b["age_min"], b["age_max"]) == (45, 75) and b["mortality"] is False and b["patient_count"] is None
-    assert c["diagnoses"] == [] and c["icu_required"] is False and c["patient_count"] == 30
-    assert (c["age_min"], c["age_max"]) == (18, 65)
-    assert d["diagnoses"] == [] and d["confidence"] == 1 / 7
-
-
-def test_numbers_that_tell_an_age_or_a_stay_are_no_patient_count(spark):
-    # The request texts are made up for the test.
-    a, b, c = _tag(spark, ["women over 65 with diabetes", "a 30 year old man", "urgent admissions, short stay of 3 days"])
-    assert (a["age_min"], a["age_max"], a["patient_count"], a["gender"]) == (65, 100, None, "female")
-    assert (b["age_min"], b["age_max"], b["patient_count"], b["gender"]) == (25, 35, None, "male")
-    assert (c["emergency"], c["stay"], c["stay_days"], c["patient_count"]) == (True, "short", 3, None)
+from cohortforge.plans.text import extract_criteria
+
+NOTHING = {"diagnoses": [], "logic": "OR", "age_min": None, "age_max": None, "gender": None, "icu": None,
+           "mortality": None, "risk_level": None, "complexity": None, "patients": None}
+
+REQUESTS = {
+    "Generate 200 elderly female patients with diabetes and\n high   blood pressure in the ICU":
+        {"diagnoses": ["DIABETES", "HYPERTENSION"], "logic": "AND", "age_min": 65, "age_max": 100, "gender": "female", "icu": True, "patients": 200},
+    "people aged 45-75 with stroke or sepsis with asthma who survived":
+        {"diagnoses": ["NEUROLOGICAL", "RESPIRATORY", "SEPSIS"], "age_min": 45, "age_max": 75, "mortality": False},
+    "NON-ICU admission for a young adult, 30 patients": {"icu": False, "age_min": 18, "age_max": 65, "patients": 30},
+    "women over 65, severe kidney injury": {"diagnoses": ["RENAL", "TRAUMA"], "age_min": 65, "age_max": 100, "gender": "female", "risk_level": "high"},
+    "under 40 and older men": {"age_min": 18, "age_max": 40, "gender": "male"},
+    "  12 children, multiple wounds plus death": {"diagnoses": ["TRAUMA"], "age_min": 0, "age_max": 18, "mortality": True, "complexity": "high", "patients": 12},
+    "other unknown woman, snow-critically mild and 7 more": {"icu": True, "risk_level": "low"},  # OTHER is no request; "snow critically" reads as two words
+    "uncritical commend of 9": {},
+    "insulin with tumor or, sample size 50": {"diagnoses": ["CANCER", "DIABETES"], "logic": "AND", "patients": 50},
+    "": {}, None: {}, "\t \n": {},
+}
+
+
+@pytest.mark.parametrize("text", REQUESTS, ids=lambda t: repr(t)[:30])
+def test_criteria_of_a_request(spark, text):
+    frame = spark.createDataFrame([(text,)], "text string")
+    found = frame.select(*[c.alias(n) for n, c in criteria_columns(F.col("text")).items()]).first().asDict()
+    assert found == NOTHING | REQUESTS[text]
+
+
+def test_every_request_gets_a_row(spark, odd_dir):
+    table = spark.read.parquet(f"{odd_dir}/request_texts.parquet")
+    assert extract_criteria(spark, odd_dir).count() == table.count()
