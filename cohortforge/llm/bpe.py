@@ -19,12 +19,13 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
 
 from .frames import schema_with, with_columns
-from .pieces import PieceEncoder, batches_by_size
+from .pieces import PieceEncoder, batches_by_size, encode_texts
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,32 +86,43 @@ class BytePairCodec:
         lines = [line.split() for line in rank_file.splitlines() if line]
         self.tokens = [base64.b64decode(token) for token, _ in lines]
         self.ids = [int(rank) for _, rank in lines]
-        self.ranks = dict(zip(self.tokens, self.ids))
+        ranks = dict(zip(self.tokens, self.ids))
+        self.bytes = [ranks[bytes([b])] for b in range(256)]
+        # Every two tokens that make a third one when joined.
+        self.pairs = {ranks[token[:i]] << 32 | ranks[token[i:]]: rank for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         self.whole, self.split = PerfectHash(self.tokens), regex.compile(pattern)
-        self.table = dict(zip(self.ids, self.tokens))
+        by_id = dict(zip(self.ids, self.tokens))
+        self.table = pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.large_binary())
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a match that is not itself a token."""
-        ranks, n = self.ranks, len(piece)
+        pairs, n = self.pairs, len(piece)
+        part = [self.bytes[b] for b in piece]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        part = [piece[i : i + 1] for i in range(n)]
-        # rank * n + position orders pairs by rank, then leftmost first
-        heap = [r * n + i for i in range(n - 1) if (r := ranks.get(piece[i : i + 2])) is not None]
+        # The token that each part makes with the next one, or -1.
+        makes = [pairs.get(a << 32 | b, -1) for a, b in zip(part, part[1:])]
+        makes.append(-1)
+        # token * n + position orders pairs by rank, then leftmost first
+        heap = [token * n + i for i, token in enumerate(makes) if token >= 0]
         heapify(heap)
         while heap:
-            rank, i = divmod(heappop(heap), n)
-            j = after[i]
-            if part[i] is None or j >= n or ranks.get(joined := part[i] + part[j]) != rank:
+            token, i = divmod(heappop(heap), n)
+            if makes[i] != token:
                 continue  # one of the two has been merged since
-            part[i], part[j] = joined, None
+            j = after[i]
+            part[i], part[j], makes[j] = token, -1, -1
             k = after[i] = after[j]
+            makes[i] = -1
             if k < n:
                 before[k] = i
-                if (r := ranks.get(joined + part[k])) is not None:
-                    heappush(heap, r * n + i)
-            if (h := before[i]) >= 0 and (r := ranks.get(part[h] + joined)) is not None:
-                heappush(heap, r * n + h)
-        return [ranks[p] for p in part if p is not None]
+                if (made := pairs.get(token << 32 | part[k])) is not None:
+                    makes[i] = made
+                    heappush(heap, made * n + i)
+            if (h := before[i]) >= 0:
+                makes[h] = made = pairs.get(part[h] << 32 | token, -1)
+                if made >= 0:
+                    heappush(heap, made * n + h)
+        return [p for p in part if p >= 0]
 
     def encode_match(self, match: bytes) -> list[int]:
         at = self.whole.find(match)
@@ -123,8 +135,16 @@ class BytePairCodec:
                 ids.extend(self.encode_match(match.encode()))
             yield ids.tobytes()
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.table.__getitem__, ids))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for; null for a null list."""
+        tokens = self.table.take(lists.flatten())
+        if tokens.null_count:
+            raise ValueError("an id is not in the rank file")
+        # The tokens lie side by side, so a text is the stretch from its first token to its last.
+        ends = np.concatenate(([0], lists.value_lengths().fill_null(0).to_numpy().cumsum()))
+        offsets = pa.array(np.frombuffer(tokens.buffers()[1], np.int64)[ends + tokens.offset])
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, offsets.buffers()[1], tokens.buffers()[2]])
+        return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -139,11 +159,9 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", ids: str = "id
     def run(batches):
         _, encoder = _codec(rank_file)
         for batch in batches:
-            for first, texts in batches_by_size(batch.column(text).to_pylist()):
-                packed = encoder.encode(texts)
-                offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-                values = pa.array(np.frombuffer(b"".join(packed), "<i4"))
-                yield with_columns(batch.slice(first, len(texts)), {ids: pa.ListArray.from_arrays(offsets, values)})
+            for first, texts in batches_by_size(batch.column(text)):
+                starts, values = encode_texts(texts, encoder)
+                yield with_columns(batch.slice(first, len(texts)), {ids: pa.ListArray.from_arrays(starts, pa.array(values))})
 
     return docs.mapInArrow(run, schema_with(docs, {ids: "array<int>"}))
 
@@ -156,6 +174,6 @@ def decode(docs: DataFrame, rank_file: bytes, ids: str = "ids", decoded: str = "
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part = batch.slice(first, 200)
-                yield with_columns(part, {decoded: pa.array([None if x is None else codec.decode(x) for x in part.column(ids).to_pylist()], pa.binary())})
+                yield with_columns(part, {decoded: codec.decode(part.column(ids))})
 
     return docs.mapInArrow(run, schema_with(docs, {decoded: "binary"}))

@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .pieces import PieceEncoder, batches_by_size
+from .pieces import PieceEncoder, batches_by_size, encode_texts
 from .storage import new_folder, stored
 
 # Values of the zstandard seekable format.
@@ -105,7 +105,7 @@ class JoinedEncoder:
         self.lengths[list(tokens.values())] = [len(t) for t in tokens]  # a byte-level token has one character a byte
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
         apart = [p[:1] not in (" ", "\n") or p[-1].isspace() for p in pieces]
@@ -139,8 +139,10 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         encoder, writer, first, tokens = _encoder(tokenizer_json), None, None, 0
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for at, texts in batches_by_size(batch.column(1).to_pylist()):
-                for doc_id, ids in zip(doc_ids[at:], encoder.encode(texts)):
+            for at, texts in batches_by_size(batch.column(1)):
+                starts, values = encode_texts(texts, encoder)
+                for doc_id, a, b in zip(doc_ids[at:], starts.tolist(), starts[1:].tolist()):
+                    ids = values[a:b].tobytes()
                     if writer is None:
                         fs, root = filesystem(folder)
                         fs.create_dir(root, recursive=True)
