@@ -14,6 +14,10 @@ from cohortforge.llm import bpe, decontamination, repeats, simhash, toxicity
 from cohortforge.llm.queries import tokenizer_file
 from cohortforge.llm.storage import stored, table
 
+# A passage of 50 words should go if other documents have it too. In texts of
+# short words it takes about 240 bytes; a longer limit would leave it in.
+REPEATED_BYTES = 240
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model scores under 0.7; it learns from all labelled ones."""
@@ -32,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the 400-byte strings that occur more than once."""
-    cut = repeats.without_repeats(docs, 400, as_text=True)
+    """All documents, without the strings of REPEATED_BYTES that occur more than once."""
+    cut = repeats.without_repeats(docs, REPEATED_BYTES, as_text=True)
     changed = F.col("n_removed") > 0
     texts = cut.withColumn("text", F.when(changed, F.col("kept")).otherwise(F.col("text")))
     return texts.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
