@@ -110,7 +110,8 @@ class JoinedEncoder:
     def __call__(self, pieces: list[str]) -> list[bytes]:
         apart = [p[:1] not in (" ", "\n") or p[-1].isspace() for p in pieces]
         joined = [p for p, alone in zip(pieces, apart) if not alone]
-        ids = self._ids("".join(joined))
+        # Some pieces at a time, because the tokenizer needs far more memory than its text.
+        ids = np.concatenate([self._ids("".join(joined[i : i + 5000])) for i in range(0, len(joined) + 1, 5000)])
         ends = np.cumsum([len(p.encode()) for p in joined], dtype=np.int64)
         cuts = np.concatenate(([0], np.searchsorted(self.lengths[ids].cumsum(), ends) + 1)) * 4
         packed = ids.tobytes()
