@@ -1,138 +1,199 @@
-"""Distance from each synthetic row to its closest real row (DCR).
-
-Exact search without comparing all pairs, after iDistance (Jagadish et al.,
-2005): K real rows are drawn as pivots, and every real row is keyed by its
-nearest pivot k and its distance r to it. For a synthetic row s with an
-upper bound u on its answer (its distance to the nearest pivot, which is a
-real row), the triangle inequality says a real row of cluster k can only be
-closer than u if |d(s, k) - r| <= u. Real rows are bucketed by (k, r / w);
-each synthetic row probes only the (cluster, ring) buckets that can hold a
-closer row, so the join emits candidates near s, not all pairs.
-
-A first pass over the nearest cluster tightens u before the exact pass.
-The approximate form stops after probing the nearest clusters: each
-distance it returns is a true distance to a real row, never less than the
-exact one.
-
-Identical synthetic rows are searched once and counted with their
-multiplicity. Pivots, cluster radii and the column means are a few numbers
-per pivot and column, so they travel as literals.
+"""Distance from each row of one table to the closest row of another.
+
+The target rows are cut into cells by a k-d tree: each cell is halved at the
+median of its widest column, so the number of cells grows with the table while
+a cell keeps its size. Every query first searches the cell whose bounding box is
+nearest, which gives it a distance to beat, and then only those cells whose box
+is nearer than that. Within a cell the same splits, down to small blocks, decide
+which rows are compared at all. So the rows compared per query depend on how
+dense the data are around it, not on the size of the table.
+
+The approximate form stops after the first few cells; each distance it returns
+is a true distance to a target row, never less than the exact one.
+
+The splits come from a bounded sample, and the driver holds one bounding box per
+CELL_ROWS target rows. Identical rows are searched once on both sides, so copies
+never fill a cell, and the queries of a crowded cell are dealt to several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import draws
 from ..session import checkpoint_root, materialize
 from .ranks import counted_quantiles
 
+CELL_ROWS = 50_000  # target rows of a cell, about
+BLOCK_ROWS = 64  # target rows of a block within a cell, at most
+QUERY_ROWS = 50_000  # queries of a cell that one task takes, about
+SAMPLE_ROWS = 100_000  # rows that the splits into cells are taken from, about
 
-def _vec(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Numeric columns with nulls (and NaN) as 0."""
-    out = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        out.append(F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x).alias(f"x{i}"))
-    return df.select(*out)
 
-
-def standardize(real: DataFrame, synth: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides scaled by the real side's mean and population std (a zero
-    std scales by 1)."""
-    r, s = _vec(real, cols), _vec(synth, cols)
-    names = [f"x{i}" for i in range(len(cols))]
-    stats = r.agg(*[F.avg(c).alias(f"m{c}") for c in names], *[F.stddev_pop(c).alias(f"s{c}") for c in names]).first()
-    scale = {}
-    for c in names:
-        m = stats[f"m{c}"] if stats[f"m{c}"] is not None else 0.0
-        sd = stats[f"s{c}"]
-        scale[c] = (m, sd if sd else 1.0)
-    z = [((F.col(c) - F.lit(scale[c][0])) / F.lit(scale[c][1])).alias(c) for c in names]
-    return r.select(*z), s.select(*z), names
-
-
-def _dist_to(point: Sequence[float], names: Sequence[str]) -> Column:
-    return F.sqrt(sum((F.col(c) - F.lit(float(p))) ** 2 for c, p in zip(names, point)))
+def _filled(column: str) -> Column:
+    """The value as a double; nulls and NaN count as 0."""
+    x = F.col(column).cast("double")
+    return F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x)
 
 
-def _dist_cols(names: Sequence[str], prefix: str) -> Column:
-    return F.sqrt(sum((F.col(c) - F.col(prefix + c)) ** 2 for c in names))
-
-
-def dcr_per_row(real: DataFrame, synth: DataFrame, cols: Sequence[str], seed: int = 42, pivots: int = 16,
-                exact: bool = True, probe: int = 4) -> DataFrame:
-    """One row per distinct synthetic vector: (_w multiplicity, dcr)."""
+def standardize_both(real: DataFrame, other: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides' columns scaled by the real side's mean and population std (a
+    zero std scales by 1), with the real side's columns `keep` beside them."""
+    names = [f"x{i}" for i in range(len(cols))]
+    stats = real.agg(*[F.avg(_filled(c)).alias(f"m{n}") for c, n in zip(cols, names)], *[F.stddev_pop(_filled(c)).alias(f"s{n}") for c, n in zip(cols, names)]).first()
+    scaled = [((_filled(c) - F.lit(stats[f"m{n}"] or 0.0)) / F.lit(stats[f"s{n}"] or 1.0)).alias(n) for c, n in zip(cols, names)]
+    return real.select(*keep, *scaled), other.select(*scaled), names
+
+
+def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def split_into_cells(data: np.ndarray, size: float) -> tuple[np.ndarray, ...]:
+    """Splits of data into cells of at most `size` rows, as arrays (column, value, lower, upper).
+    Rows up to the value go to the lower branch. A branch is another split, or ~cell."""
+    splits, cells = [], 0
+
+    def grow(rows: np.ndarray) -> int:
+        nonlocal cells
+        values = data[rows]
+        column = int((values.max(0) - values.min(0)).argmax()) if len(rows) > size else 0
+        if len(rows) > size and (spread := values[:, column]).min() < spread.max():
+            middle = np.median(spread)
+            cut = middle if middle < spread.max() else spread[spread < middle].max()
+            at = len(splits)
+            splits.append(None)
+            splits[at] = (column, cut, grow(rows[spread <= cut]), grow(rows[spread > cut]))
+            return at
+        cells += 1
+        return ~(cells - 1)
+
+    grow(np.arange(len(data)))
+    columns = list(zip(*splits)) or [(), (), (), ()]
+    return tuple(np.array(c, t) for c, t in zip(columns, (int, float, int, int)))
+
+
+def cell_of(splits: tuple[np.ndarray, ...], rows: np.ndarray) -> np.ndarray:
+    column, value, lower, upper = splits
+    at = np.full(len(rows), 0 if len(column) else -1)
+    while len(moving := np.flatnonzero(at >= 0)):
+        split = at[moving]
+        at[moving] = np.where(rows[moving, column[split]] <= value[split], lower[split], upper[split])
+    return ~at
+
+
+def box_distances(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance from every row to every box."""
+    total = np.zeros((len(rows), len(low)))
+    for c in range(rows.shape[1]):
+        x = rows[:, c, None]
+        total += np.maximum(np.maximum(low[:, c] - x, x - high[:, c]), 0) ** 2
+    return total
+
+
+def closest_in_cell(target: np.ndarray, queries: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, int]:
+    """The least squared distance of each query to a target row, or its bound if
+    that is less, and the number of pairs compared."""
+    cells = cell_of(split_into_cells(target, BLOCK_ROWS), target)
+    order = np.argsort(cells, kind="stable")
+    target, starts = target[order], np.flatnonzero(np.diff(cells[order], prepend=-1))
+    ends = np.append(starts[1:], len(target))
+    low, high = np.minimum.reduceat(target, starts), np.maximum.reduceat(target, starts)
+    best, pairs = bound.copy(), 0
+
+    def compare(block: int, asking: np.ndarray) -> None:
+        nonlocal pairs
+        rows, asked = target[starts[block] : ends[block]], queries[asking]
+        near = ((rows**2).sum(1) - 2 * asked @ rows.T).argmin(1)
+        # Taken anew from the differences, so that an equal row has distance 0.
+        best[asking] = np.minimum(best[asking], ((asked - rows[near]) ** 2).sum(1))
+        pairs += len(asking) * len(rows)
+
+    for first in range(0, len(queries), 2000):
+        some = np.arange(first, min(first + 2000, len(queries)))
+        away = box_distances(queries[some], low, high)
+        nearest = away.argmin(1)
+        for block in np.unique(nearest):
+            compare(block, some[(nearest == block) & (away[:, block] < best[some])])
+        away[np.arange(len(some)), nearest] = np.inf
+        for block in np.argsort(away.min(0)):
+            asking = some[away[:, block] < best[some]]
+            if len(asking):
+                compare(block, asking)
+    return best, pairs
+
+
+def closest_distances(target: DataFrame, queries: DataFrame, exact: bool = True, cells: int = 4) -> DataFrame:
+    """queries (id, v) with dcr, the distance to the closest row of target (v), and
+    `pairs` compared for it; without target rows there are none. Not exact: only the nearest `cells` are searched."""
+    distinct = materialize(target.select("v").distinct())
+    count = distinct.count()
+    if not count:
+        return queries.select("id", F.lit(None).cast("double").alias("dcr"), F.lit(0).cast("bigint").alias("pairs"))
+    share = min(1.0, SAMPLE_ROWS / count)
+    chosen = F.pmod(F.xxhash64("v"), F.lit(1 << 30)) < share * (1 << 30)
+    sample = np.array([r["v"] for r in distinct.where(chosen).collect()]) if count > CELL_ROWS else np.zeros((1, 1))
+    splits = split_into_cells(sample, CELL_ROWS * share)
+
+    def place(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(cell_of(splits, _vectors(batch.column(0)))), batch.column(0)], ["cell", "v"])
+
+    placed = materialize(distinct.mapInArrow(place, "cell bigint, v array<double>"))
+    width = len(distinct.first()["v"])
+    edges = placed.groupBy("cell").agg(F.array(*[F.min(F.col("v")[i]) for i in range(width)]).alias("low"), F.array(*[F.max(F.col("v")[i]) for i in range(width)]).alias("high")).collect()
+    names, low, high = np.array([r["cell"] for r in edges]), np.array([r["low"] for r in edges]), np.array([r["high"] for r in edges])
+
+    def visits(first: int, last: int | None):
+        """(cell, id, bound, v) for the first to last nearest cells of each query that are nearer than its bound."""
+        def run(batches):
+            for batch in batches:
+                for i in range(0, len(batch), 1000):
+                    part = batch.slice(i, 1000)
+                    bound = part.column(1).to_numpy()
+                    away = box_distances(_vectors(part.column(2)), low, high)
+                    rank = np.argsort(np.argsort(away, axis=1, kind="stable"), axis=1)
+                    row, cell = np.nonzero((rank >= first) & (rank < (last or len(names))) & (away < bound[:, None]))
+                    yield pa.RecordBatch.from_arrays([pa.array(names[cell]), *(part.column(c).take(pa.array(row)) for c in range(3))], ["cell", "id", "bound", "v"])
+
+        return run
+
+    def search(asking: DataFrame, first: int, last: int | None) -> DataFrame:
+        asked = materialize(asking.select("id", "bound", "v").mapInArrow(visits(first, last), "cell bigint, id bigint, bound double, v array<double>"))
+        parts = F.broadcast(asked.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("parts")))  # one row a cell
+        left = placed.join(parts, "cell").select("cell", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "v")
+        right = asked.join(parts, "cell").select("cell", F.pmod("id", "parts").alias("part"), "id", "bound", "v")
+
+        def meet(rows: pa.Table, queries: pa.Table) -> pa.Table:
+            if not len(rows) or not len(queries):
+                return pa.table({"id": pa.array([], pa.int64()), "best": pa.array([], pa.float64()), "pairs": pa.array([], pa.int64())})
+            best, pairs = closest_in_cell(_vectors(rows["v"]), _vectors(queries["v"]), queries["bound"].to_numpy())
+            return pa.table({"id": queries["id"], "best": best, "pairs": np.append(pairs, np.zeros(len(best) - 1, np.int64))})
+
+        found = left.groupBy("cell", "part").cogroup(right.groupBy("cell", "part")).applyInArrow(meet, "id bigint, best double, pairs bigint")
+        best = found.groupBy("id").agg(F.min("best").alias("best"), F.sum("pairs").alias("more"))
+        return materialize(asking.join(best, "id", "left").select(
+            "id", "v", F.least("bound", F.coalesce("best", "bound")).alias("bound"), (F.col("pairs") + F.coalesce("more", F.lit(0))).alias("pairs")))
+
+    asking = queries.select("id", "v", F.lit(float("inf")).alias("bound"), F.lit(0).cast("bigint").alias("pairs"))
+    asking = search(asking, 0, 1)
+    if len(names) > 1:
+        asking = search(asking, 1, None if exact else cells)
+    return asking.select("id", F.sqrt("bound").alias("dcr"), "pairs")
+
+
+def dcr_per_row(real: DataFrame, synth: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
+    """One row per distinct synthetic vector: (_w multiplicity, dcr, pairs)."""
     checkpoint_root(real.sparkSession)
-    rz, sz, names = standardize(materialize(real.select(*cols)), synth, cols)
-    # Pivots: the K real rows with the smallest keyed draw (a bounded top-K).
-    pv_rows = (rz.withColumn("_u", draws.uniform(seed, "pivot", names)).orderBy("_u").limit(pivots)
-               .select(*names).collect())
-    P = [[float(r[c]) for c in names] for r in pv_rows]
-    K = len(P)
-    if K == 0:
-        return sz.groupBy(*names).agg(F.count(F.lit(1)).alias("_w")).select(
-            "_w", F.lit(None).cast("double").alias("dcr"))
-
-    def pivot_dists(df):
-        return df.withColumn("_pd", F.array(*[_dist_to(P[k], names) for k in range(K)]))
-
-    def by_distance(pd: Column) -> Column:
-        """Array of (d, k) structs, one per pivot."""
-        return F.array(*[F.struct(pd[k].alias("d"), F.lit(k).alias("k")) for k in range(K)])
-
-    ra = pivot_dists(rz).withColumn("_near", F.array_min(by_distance(F.col("_pd"))))
-    ra = materialize(ra.select(*names, F.col("_near.k").alias("_k"), F.col("_near.d").alias("_r")))
-    radius = {row["_k"]: row["R"] for row in ra.groupBy("_k").agg(F.max("_r").alias("R")).collect()}
-    radius_map = F.create_map(*[x for k in range(K) for x in (F.lit(k), F.lit(float(radius.get(k, 0.0))))])
-
-    syn = sz.groupBy(*names).agg(F.count(F.lit(1)).alias("_w"))
-    syn = syn.withColumn("_sid", F.struct(F.xxhash64(*names).alias("a"), F.hash(*names).alias("b")))
-    syn = pivot_dists(syn).withColumn("_ub", F.array_min("_pd"))
-    # Written to the checkpoint folder: both passes reuse it, and a lost
-    # executor does not send the search back to the scan.
-    syn = materialize(syn)
-
-    # Ring width: about the typical bound, so a probe spans a few rings.
-    w = syn.agg(F.percentile_approx("_ub", 0.5, 1000).alias("w")).first()["w"] or 1.0
-    w = max(float(w) / 2.0, 1e-6)
-    rk = ra.withColumn("_bin", F.floor(F.col("_r") / w).cast("bigint"))
-    rk = materialize(rk.select(*[F.col(c).alias("r_" + c) for c in names], "_k", "_r", "_bin"))
-
-    def probe_pass(cands: DataFrame, ub: str) -> DataFrame:
-        """Best distance per synthetic row over the probed rings."""
-        j = cands.join(rk, ["_k", "_bin"])
-        j = j.where(F.abs(F.col("_dk") - F.col("_r")) <= F.col(ub))
-        return j.groupBy("_sid").agg(F.min(_dist_cols(names, "r_")).alias("_best"))
-
-    def rings(df: DataFrame, ub: str, clusters: Column) -> DataFrame:
-        """(sid, coordinates, k, dk, bin) for every ring of the given
-        clusters that can hold a row closer than the bound."""
-        e = df.select("_sid", *names, F.col(ub).alias("_u"), F.explode(clusters).alias("_c"))
-        e = e.select("_sid", *names, "_u", F.col("_c.k").alias("_k"), F.col("_c.d").alias("_dk"))
-        lo = F.floor(F.greatest(F.col("_dk") - F.col("_u"), F.lit(0.0)) / w).cast("bigint")
-        # No ring lies beyond the cluster's radius.
-        hi = F.least(F.floor((F.col("_dk") + F.col("_u")) / w),
-                     F.floor(F.element_at(radius_map, F.col("_k")) / w)).cast("bigint")
-        e = e.withColumn("_bin", F.explode(F.sequence(lo, hi)))
-        return e.withColumnRenamed("_u", ub)
-
-    nearest_c = F.slice(F.sort_array(by_distance(F.col("_pd"))), 1, max(1, probe))
-    best1 = probe_pass(rings(syn, "_ub", nearest_c), "_ub")
-    s1 = syn.join(best1, "_sid", "left").withColumn("_ub1", F.least(F.col("_ub"), F.coalesce("_best", "_ub")))
-    if not exact:
-        return s1.select("_w", F.col("_ub1").alias("dcr"))
-
-    s1 = materialize(s1.drop("_best"))
-    reach = F.array_compact(F.array(*[
-        F.when(F.col("_pd")[k] - F.col("_ub1") <= F.lit(float(radius.get(k, 0.0))),
-               F.struct(F.col("_pd")[k].alias("d"), F.lit(k).alias("k"))) for k in range(K)]))
-    best2 = probe_pass(rings(s1, "_ub1", reach), "_ub1")
-    return s1.join(best2, "_sid", "left").select(
-        "_w", F.least(F.col("_ub1"), F.coalesce("_best", "_ub1")).alias("dcr"))
+    rz, sz, names = standardize_both(materialize(real.select(*cols)), synth, cols)
+    counted = sz.select(F.array(*names).alias("v")).groupBy("v").agg(F.count("*").alias("_w"))
+    counted = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
+    return counted.select("id", "_w").join(closest_distances(rz.select(F.array(*names).alias("v")), counted, exact), "id").drop("id")
 
 
 def summarize(per_row: DataFrame) -> DataFrame:
@@ -148,6 +209,5 @@ def summarize(per_row: DataFrame) -> DataFrame:
     return one.join(median, "what", "left").select("n_synth", "dcr_mean", "dcr_median", "dcr_std")
 
 
-def closest_record(real: DataFrame, synth: DataFrame, cols: Sequence[str], seed: int = 42, pivots: int = 16,
-                   exact: bool = True, probe: int = 4) -> DataFrame:
-    return summarize(dcr_per_row(real, synth, cols, seed, pivots, exact, probe))
+def closest_record(real: DataFrame, synth: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
+    return summarize(dcr_per_row(real, synth, cols, exact))

@@ -15,6 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import draws
 from ..operators import compare as C
 from ..operators import nearest as N
 from ..operators import repair as R
@@ -136,7 +137,7 @@ def synth_evaluate(spark, data_dir):
     cat = C.compare_categories(feats, synth)
     corr = C.compare_correlations(feats, synth)
     clin = C.clinical_validity(feats, synth)
-    dcr = N.closest_record(feats, synth, C.shared_numeric(feats, synth), SEED)
+    dcr = N.closest_record(feats, synth, C.shared_numeric(feats, synth))
     util = U.mortality_utility(feats, synth, SEED)
     card = C.scorecard(ks, clin, dcr)
     parts = [
@@ -177,3 +178,31 @@ def cohort_request(spark, data_dir, spec: CohortSpec = EXAMPLE_SPEC, n: int | No
     spark.createDataFrame([(with_spec,)], "spec string").write.json(os.path.join(path, "spec"))
     out.write.parquet(os.path.join(path, "rows"))
     return spark.read.parquet(os.path.join(path, "rows"))
+
+
+def distances_to(features: DataFrame, drawn: DataFrame) -> DataFrame:
+    """features' member column with dcr, each row's distance to the closest drawn row."""
+    columns = C.shared_numeric(features, drawn)
+    rows, drawn, names = N.standardize_both(features, drawn, columns, keep=("member",))
+    rows = materialize(rows.select("member", F.array(*names).alias("v")).withColumn("id", F.monotonically_increasing_id()))
+    return rows.select("id", "member").join(N.closest_distances(drawn.select(F.array(*names).alias("v")), rows), "id")
+
+
+def membership_inference(spark, data_dir, seed: int = SEED):
+    """Can synthetic rows tell which patients the model was trained on?
+
+    Half of the patients, drawn by id, train the model. If they lie closer to its
+    rows than the other half does, `auc` is above 0.5. `control_auc` is the same
+    for a model that returns its training rows. The audit is written and read back."""
+    real = real_features(spark, data_dir)
+    features = materialize(real.withColumn("member", draws.uniform(seed, "membership", [F.col("patient_id")]) < 0.5))
+    members = features.where("member").drop("member")
+    counts = features.agg(F.count_if("member").alias("members"), F.count_if(~F.col("member")).alias("non_members"))
+    model = G.fit(members, seed)
+    drawn = materialize(G.sample(spark, model, members.count()))
+    found = C.rank_auc(distances_to(features, drawn), "dcr", "member")
+    control = C.rank_auc(distances_to(features, members), "dcr", "member").withColumnRenamed("auc", "control_auc")
+    audit = counts.crossJoin(drawn.agg(F.count("*").alias("drawn"))).crossJoin(found).crossJoin(control)  # one row each
+    path = os.path.join(work_dir(spark, "membership_inference"), "audit")
+    audit.write.json(path)
+    return spark.read.schema(audit.schema).json(path)

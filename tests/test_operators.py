@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from cohortforge.operators import nearest as N
 from cohortforge.operators import repair as R
 from cohortforge.operators import sampling as S
 from cohortforge.operators.reports import pairwise_pearson
+from cohortforge.plans import generate
 
 
 def test_age_years_month_day_rule(spark):
@@ -150,7 +152,9 @@ def test_pairwise_pearson_matches_pandas(spark):
 
 
 @pytest.mark.parametrize("exact", [True, False])
-def test_closest_record_against_brute_force(spark, exact):
+def test_closest_record_against_brute_force(spark, exact, monkeypatch):
+    monkeypatch.setattr(N, "CELL_ROWS", 40)
+    monkeypatch.setattr(N, "QUERY_ROWS", 20)
     rng = np.random.default_rng(5)
     real = rng.normal(size=(300, 4))
     real[:, 3] = rng.integers(0, 2, 300)
@@ -158,7 +162,7 @@ def test_closest_record_against_brute_force(spark, exact):
     cols = ["a", "b", "c", "d"]
     rdf = spark.createDataFrame([tuple(map(float, r)) for r in real], ", ".join(f"{c} double" for c in cols))
     sdf = spark.createDataFrame([tuple(map(float, r)) for r in synth], ", ".join(f"{c} double" for c in cols))
-    got = N.closest_record(rdf, sdf, cols, exact=exact, pivots=8).first()
+    got = N.closest_record(rdf, sdf, cols, exact=exact).first()
     m, s = real.mean(0), real.std(0)
     rz, sz = (real - m) / s, (synth - m) / s
     best = np.sqrt(((sz[:, None, :] - rz[None, :, :]) ** 2).sum(-1).min(1))
@@ -170,3 +174,18 @@ def test_closest_record_against_brute_force(spark, exact):
     else:
         assert got.dcr_mean >= best.mean() - 1e-9
         assert got.dcr_mean <= best.mean() * 1.1
+
+
+def test_rank_auc_counts_pairs(spark):
+    rng = np.random.default_rng(6)
+    rows = [(float(rng.integers(0, 12)), bool(rng.integers(0, 2))) for _ in range(200)]
+    inside, outside = ([v for v, m in rows if m is side] for side in (True, False))
+    want = np.mean([(a < b) + (a == b) / 2 for a in inside for b in outside])
+    frame = spark.createDataFrame(rows, "dcr double, member boolean")
+    assert C.rank_auc(frame, "dcr", "member").first().auc == pytest.approx(want)
+    assert C.rank_auc(frame.where("member"), "dcr", "member").first().auc is None
+
+
+def test_an_audit_finds_copied_rows(spark, data_root):
+    row = generate.membership_inference(spark, os.path.join(data_root, "sf0.001")).first()
+    assert row.drawn == row.members and row.control_auc >= 0.95 and 0.3 < row.auc < row.control_auc
