@@ -1,8 +1,7 @@
 """ICU-database operators: per-subject facts and the patient rows built on them.
 
-All event tables are reduced to one row per subject by a single tagged union
-and one groupBy whose aggregates (bit_or, count, sum, max of a struct) are
-mergeable. Spark therefore combines them map-side before the shuffle, so a
+All event tables are reduced to one row per subject by a tagged union and
+aggregates (bit_or, count, sum, max of a struct) that are mergeable. Spark therefore combines them map-side before the shuffle, so a
 subject holding a large share of the rows sends one partial row per task, and
 the same merge serves incremental refresh.
 """
@@ -92,17 +91,17 @@ def event_facts(
 
 def merge_facts(facts: DataFrame) -> DataFrame:
     """Merge partial facts into one row per subject. Every aggregate is
-    associative, so this merges raw rows, per-batch facts or stored facts."""
-    return facts.groupBy("subject_id").agg(
-        F.max("demo").alias("demo"),
+    associative, so this merges raw rows, per-batch facts or stored facts.
+
+    Events are added up as plain numbers, which hash aggregates hold. Only the
+    rows of patients and admissions carry structs, whose maximum needs a sort."""
+    numbers = facts.groupBy("subject_id").agg(
         F.bit_or("mask").alias("mask"),
-        F.coalesce(F.sum("n_proc"), F.lit(0)).cast("bigint").alias("n_proc"),
-        F.coalesce(F.sum("n_rx"), F.lit(0)).cast("bigint").alias("n_rx"),
-        F.coalesce(F.sum("n_adm"), F.lit(0)).cast("bigint").alias("n_adm"),
-        F.coalesce(F.sum("n_stays"), F.lit(0)).cast("bigint").alias("n_stays"),
-        F.coalesce(F.sum("icu_micros"), F.lit(0)).cast("bigint").alias("icu_micros"),
-        F.max("latest").alias("latest"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_proc", "n_rx", "n_adm", "n_stays", "icu_micros")],
     )
+    described = facts.where(F.col("demo").isNotNull() | F.col("latest").isNotNull()).groupBy("subject_id").agg(
+        F.max("demo").alias("demo"), F.max("latest").alias("latest"))
+    return numbers.join(described, "subject_id", "left").select(*[name for name, _ in FACT_SCHEMA])
 
 
 def subject_facts(**tables) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ehr
 from ..operators.patient import standardize_schema as _standardize
-from ..session import work_dir
 from ..sources import tables as T
 
 
@@ -16,11 +15,8 @@ def _tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFra
 
 
 def ehr_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the four tables, persist them for the build and count rows and patients."""
-    tables = _tables(spark, data_dir)
-    out = work_dir(spark, "ehr_ingest")
-    paths = T.persist_tables(tables, out)
-    typed = {n: spark.read.parquet(p) for n, p in paths.items()}
+    """Type the four tables, keep them for the builds and count rows and patients."""
+    typed = T.ingest(spark, data_dir, T.EHR_TABLES)
     return T.ingest_counts(spark, typed, T.EHR_TABLES, "patients")
 
 

@@ -56,16 +56,19 @@ def admission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_eras(medications: DataFrame, gap_days: int = 30, open_end: str = "2025-01-01") -> DataFrame:
     """Medication rows merged into periods per patient and code that lie more
     than gap_days apart. Identical rows count once; a running stop date makes
-    sure that a short row inside a longer one ends nothing."""
+    sure that a short row inside a longer one ends nothing. Rows of the same days
+    are added up first, so what is sorted per patient and code is bounded by the
+    calendar."""
     first = F.to_date("start")
     last = F.greatest(F.coalesce(F.to_date("stop"), F.lit(open_end).cast("date")), first)
-    rows = medications.distinct().select("patient", "code", first.alias("first"), last.alias("last"), "total_cost")
+    days = medications.distinct().groupBy("patient", "code", first.alias("first"), last.alias("last"))
+    rows = days.agg(F.count("*").alias("fills"), F.sum("total_cost").alias("total_cost"))
     order = Window.partitionBy("patient", "code").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = rows.withColumn("starts", F.coalesce(F.datediff("first", reached) > gap_days, F.lit(True)).cast("int"))
     eras = starts.withColumn("era", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return eras.groupBy("patient", "code", "era").agg(
-        F.min("first").alias("era_start"), F.max("last").alias("era_end"), F.count("*").alias("fills"), F.sum("total_cost").alias("total_cost"),
+        F.min("first").alias("era_start"), F.max("last").alias("era_end"), F.sum("fills").alias("fills"), F.sum("total_cost").alias("total_cost"),
     ).drop("era")
 
 

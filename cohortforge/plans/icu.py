@@ -18,11 +18,8 @@ def _tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFra
 
 
 def icu_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the six tables, persist them for the build and count rows and subjects."""
-    tables = _tables(spark, data_dir)
-    out = work_dir(spark, "icu_ingest")
-    paths = T.persist_tables(tables, out)
-    typed = {n: spark.read.parquet(p) for n, p in paths.items()}
+    """Type the six tables, keep them for the builds and count rows and subjects."""
+    typed = T.ingest(spark, data_dir, T.ICU_TABLES)
     return T.ingest_counts(spark, typed, T.ICU_TABLES, "subjects")
 
 

@@ -8,11 +8,16 @@ work starts. ICD-9 codes stay text so leading zeros survive.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 class MissingInputError(ValueError):
     """A required table or column is absent."""
@@ -170,8 +175,60 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 
 def read_tables(spark: SparkSession, data_dir: str, specs: dict[str, TableSpec]) -> dict[str, DataFrame]:
-    """Read and type every table of a source; fail if any is unusable."""
-    return {name: read_table(spark, data_dir, spec) for name, spec in specs.items()}
+    """Every table of a source, typed; fail if any is unusable. A table that was
+    ingested since its files last changed is read from its typed copy."""
+    typed = typed_copies(spark, data_dir)
+    tables = {}
+    for name, spec in specs.items():
+        path = typed.get((name, _state(spark, table_path(data_dir, name)))) if typed else None
+        tables[name] = spark.read.schema(_ddl(spec)).parquet(path) if path else read_table(spark, data_dir, spec)
+    return tables
+
+
+# --- typed copies ------------------------------------------------------------------
+
+MANIFEST = "version bigint, data_dir string, table_name string, state string, path string"
+
+
+def _ddl(spec: TableSpec) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in spec.columns.items())
+
+
+def _manifest(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_root(spark), "cohortforge", "typed", "manifest")
+
+
+def _state(spark: SparkSession, path: str) -> str | None:
+    """Size, number of files and time of a table, which change when it is written again."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    whole = files.getContentSummary(place)
+    return f"{whole.getLength()}-{whole.getFileCount()}-{files.getFileStatus(place).getModificationTime()}"
+
+
+def typed_copies(spark: SparkSession, data_dir: str) -> dict[tuple[str, str], str]:
+    """Paths of the typed copies by table name and state, the latest version of each."""
+    try:
+        rows = spark.read.schema(MANIFEST).json(_manifest(spark)).where(F.col("data_dir") == data_dir.rstrip("/")).orderBy("version").collect()
+    except AnalysisException:  # nothing was ingested yet
+        return {}
+    return {(r["table_name"], r["state"]): r["path"] for r in rows}
+
+
+def ingest(spark: SparkSession, data_dir: str, specs: dict[str, TableSpec]) -> dict[str, DataFrame]:
+    """Write typed copies of a source's tables and record them in the manifest,
+    last, so that later jobs read either all of a complete copy or the raw table."""
+    version, states = time.time_ns(), {name: _state(spark, table_path(data_dir, name)) for name in specs}
+    raw = {name: read_table(spark, data_dir, spec) for name, spec in specs.items()}
+    out = os.path.join(os.path.dirname(_manifest(spark)), uuid.uuid4().hex)
+    rows = []
+    for name, table in raw.items():
+        table.write.parquet(os.path.join(out, name))
+        rows.append((version, data_dir.rstrip("/"), name, states[name], os.path.join(out, name)))
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(_manifest(spark))
+    return {name: spark.read.schema(_ddl(spec)).parquet(os.path.join(out, name)) for name, spec in specs.items()}
 
 
 def read_ehr(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -182,16 +239,6 @@ def read_icu(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, ICU_TABLES)
 
 
-def persist_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write typed tables as Parquet for the build jobs; returns their paths."""
-    paths = {}
-    for name, df in tables.items():
-        p = os.path.join(out_dir, name)
-        df.write.mode("error").parquet(p)
-        paths[name] = p
-    return paths
-
-
 def ingest_counts(spark: SparkSession, tables: dict[str, DataFrame], specs: dict[str, TableSpec], key_alias: str) -> DataFrame:
     """One row per table: rows read and distinct non-null keys.
 
