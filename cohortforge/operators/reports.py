@@ -224,10 +224,9 @@ def combination_shares(df: DataFrame, col: str = "diagnoses") -> DataFrame:
     """Share of rows holding each exact non-empty set; empty sets count in
     the denominator only."""
     g = df.groupBy(F.col(col).alias("combo")).agg(F.count(F.lit(1)).alias("patients"))
-    total = F.sum("patients").over(Window.partitionBy())
-    return g.select("combo", "patients", (F.col("patients") / total).alias("share")).where(
-        F.size("combo") > 0
-    )
+    total = df.agg(F.count(F.lit(1)).alias("_all"))  # one row
+    return g.where(F.size("combo") > 0).crossJoin(F.broadcast(total)).select(
+        "combo", "patients", (F.col("patients") / F.col("_all")).alias("share"))
 
 
 def marginal_prevalence(shares: DataFrame) -> DataFrame:
