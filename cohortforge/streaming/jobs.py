@@ -9,16 +9,21 @@ batch. The current table is a batch compaction of the change folders: the
 state of every key only grows (a later admission, a larger count), so the
 greatest value per key is its current one.
 
+Diagnosis counts are added up instead: the state only knows which row_ids came
+before, as ranges, and every batch writes the counts of its new rows.
+
 No watermark is set: late rows are never dropped. The state then holds one
-entry per key (subject, category-subject pair, or day and type), which is
-bounded by the number of subjects and calendar days, not by the row count.
+entry per key (subject, or day and type) or range of row_ids, which is bounded
+by the number of subjects, calendar days and gaps, not by the row count.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +51,15 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return T.conform(raw, spec)
 
 
-def run_to_changes(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation over all available input, writing each
-    micro-batch's changed rows to out_dir/batch=<id>."""
+def run_to_changes(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "update",
+                   shape: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Run a stateful stream over all available input, writing what each
+    micro-batch changed or added to out_dir/batch=<id>."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        shape(batch).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
 
-    q = (stream.writeStream.outputMode("update").foreachBatch(write)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -99,23 +105,51 @@ def admissions_stream_latest(spark: SparkSession, data_dir: str, work: str) -> D
 # --- subjects per diagnosis category ----------------------------------------
 
 
-def category_subject_updates(diagnoses: DataFrame) -> DataFrame:
-    """Running row counts per (category, subject). A row_id that is delivered
-    again counts once, for which the state keeps the row_ids seen."""
-    return (diagnoses.dropDuplicates(["row_id"]).select(X.icd9_category("icd9_code").alias("label"), "subject_id")
-            .groupBy("label", "subject_id").agg(F.count(F.lit(1)).alias("code_rows")))
+ID_BLOCK = 1 << 20  # row_ids whose delivery is recorded under one key of the state
+RANGES = "first array<bigint>, end array<bigint>"
+
+
+def new_ids(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which ids are new, each once, given those seen as ranges first <= id < end in
+    ascending order; and the ranges with them. Neighbouring ids share a range."""
+    fresh = np.zeros(len(ids), bool)
+    fresh[np.unique(ids, return_index=True)[1]] = True
+    at = np.searchsorted(first, ids, side="right") - 1
+    fresh &= (at < 0) | (ids >= np.append(end, 0)[at])
+    starts, ends = np.sort(np.append(first, ids[fresh])), np.sort(np.append(end, ids[fresh] + 1))
+    opens = np.append(True, starts[1:] > ends[:-1])[: len(starts)]
+    return fresh, starts[opens], ends[np.append(opens[1:], True)[: len(ends)]]
+
+
+def first_deliveries(diagnoses: DataFrame) -> DataFrame:
+    """(label, subject_id) of every row whose row_id was not delivered before.
+
+    The state keeps ranges of row_ids. Ids are handed out without large gaps, so
+    ranges grow together and their number does not follow the number of rows."""
+    rows = diagnoses.select(F.floor(F.coalesce("row_id", F.lit(-1)) / ID_BLOCK).alias("block"), F.coalesce("row_id", F.lit(-1)).alias("row_id"), X.icd9_category("icd9_code").alias("label"), "subject_id")
+
+    def keep_new(key, parts, state):
+        first, end = (np.array(x, np.int64) for x in (state.get if state.exists else ((), ())))
+        for part in parts:
+            fresh, first, end = new_ids(part["row_id"].to_numpy(), first, end)
+            yield part.loc[fresh, ["label", "subject_id"]]
+        state.update((first.tolist(), end.tolist()))
+
+    return rows.groupBy("block").applyInPandasWithState(keep_new, "label string, subject_id bigint", RANGES, "append", "NoTimeout")
 
 
 def category_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    ch = _changes(spark, out_dir, "label string, subject_id bigint, code_rows bigint")
-    per = ch.groupBy("label", "subject_id").agg(F.max("code_rows").alias("code_rows"))
+    added = _changes(spark, out_dir, "label string, subject_id bigint, code_rows bigint")
+    per = added.groupBy("label", "subject_id").agg(F.sum("code_rows").alias("code_rows"))
     return per.groupBy("label").agg(F.count("subject_id").alias("subjects"),
                                     F.sum("code_rows").cast("bigint").alias("code_rows"))
 
 
 def diagnoses_stream_category_counts(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Every micro-batch adds the counts of its new rows per category and subject."""
     out, cp = os.path.join(work, "changes"), os.path.join(work, "checkpoint")
-    run_to_changes(category_subject_updates(table_stream(spark, data_dir, "icu_diagnoses")), out, cp)
+    count = lambda batch: batch.groupBy("label", "subject_id").agg(F.count("*").alias("code_rows"))
+    run_to_changes(first_deliveries(table_stream(spark, data_dir, "icu_diagnoses")), out, cp, "append", count)
     return category_counts_table(spark, out)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -53,3 +54,17 @@ def test_folder_table_under_a_url_and_repeated_delivery(spark, small_dir):
     assert sum(r["code_rows"] for r in first) == rows.count()
     rows.coalesce(1).write.mode("append").parquet(f"file://{data}/icu_diagnoses.parquet")  # the same rows again
     assert_same_rows(J.diagnoses_stream_category_counts(spark, f"file://{data}", work), [r.asDict() for r in first])
+
+
+def test_delivered_ids_are_kept_as_ranges():
+    draw, seen = np.random.default_rng(8), set()
+    first = end = np.zeros(0, np.int64)
+    for _ in range(60):
+        ids = draw.integers(0, 300, 25)
+        fresh, first, end = J.new_ids(ids, first, end)
+        assert sorted(ids[fresh]) == sorted(set(ids.tolist()) - seen)
+        seen |= set(ids.tolist())
+        assert [i for a, b in zip(first, end) for i in range(a, b)] == sorted(seen)
+        assert (first[1:] > end[:-1]).all()
+    fresh, first, end = J.new_ids(np.arange(300), first, end)
+    assert (first.tolist(), end.tolist()) == ([0], [300])
