@@ -61,6 +61,19 @@ def synth_sample(spark, data_dir):
     return G.sample(spark, model, n).select(*G.FEATURE_OUTPUT)
 
 
+def lowest_ids(rows: DataFrame, n: int, ranges: int = 4096) -> DataFrame:
+    """The n rows of lowest row_id, or all if there are fewer. Rows are counted per
+    range of ids; only the ids of the range that holds the n-th are sorted."""
+    width = (rows.agg(F.max("row_id")).first()[0] or 0) // ranges + 1
+    place, before = F.floor(F.col("row_id") / width), 0
+    for at, count in sorted(map(tuple, rows.groupBy(place).count().collect())):
+        if before + count >= n:
+            last = rows.where(place == at).select("row_id").orderBy("row_id").limit(n - before).agg(F.max("row_id")).first()[0]
+            return rows.where(F.col("row_id") <= (-1 if last is None else last))
+        before += count
+    return rows
+
+
 def generate_cohort(spark: SparkSession, model: G.Model, n: int, spec: CohortSpec, rounds: int = 10,
                     batch_id: str = "batch-0", requested: int | None = None) -> DataFrame:
     """Up to n synthetic rows matching the spec, by rejection sampling.
@@ -88,7 +101,7 @@ def generate_cohort(spark: SparkSession, model: G.Model, n: int, spec: CohortSpe
     out = kept[0]
     for k in kept[1:]:
         out = out.unionByName(k)
-    out = out.orderBy("row_id").limit(n)
+    out = lowest_ids(out, n)
     return out.withColumns({"batch_id": F.lit(batch_id), "requested": F.lit(requested or n)})
 
 

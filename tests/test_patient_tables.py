@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions import exprs as X
 from cohortforge.operators import augment, cohort, compare, patient, repair, reports, sampling, synth, validate
+from cohortforge.plans import generate
 
 COLUMNS = ("patient_id string, age int, gender string, ethnicity string, insurance string, diagnoses array<string>, num_procedures bigint, num_medications bigint, "
            "hospital_los_days double, icu_los_days double, has_icu_stay int, mortality int, emergency_admission int, source string, admission_type string, age_group string")
@@ -144,3 +145,10 @@ def test_drawn_rows_follow_the_fitted_model(spark, patients):
     labels = Counter("+".join(r["diagnoses"]) for r in rows)
     assert set(labels) == {"CANCER+SEPSIS", "OTHER", "CARDIOVASCULAR+DIABETES+RENAL"} and labels["OTHER"] == pytest.approx(1000, abs=150)
     assert all(r["num_diagnoses"] == len(r["diagnoses"]) and r["hospital_los_days"] >= r["icu_los_days"] for r in rows if r["icu_los_days"] is not None)
+
+
+@pytest.mark.parametrize("n", [0, 1, 77, 300, 500])
+def test_the_lowest_ids_are_found_without_sorting_all(spark, n):
+    ids = sorted({i * i % 9973 for i in range(1, 400)})
+    got = generate.lowest_ids(spark.createDataFrame([(i,) for i in ids], "row_id bigint"), n, ranges=16)
+    assert sorted(r[0] for r in got.collect()) == ids[:n]
