@@ -11,7 +11,8 @@ built-in column expressions.
 
 Words are runs of letters and digits, lower-cased. A null text, or one of fewer
 than five words, has no shingle and matches nothing. Repeated items and
-documents each report. Empty tables give no rows.
+documents each report. A document without an id is not reported. Empty tables
+give no rows.
 """
 
 from __future__ import annotations

@@ -1,10 +1,11 @@
 """Cutting text where byte-level BPE never merges, and encoding each piece once.
 
 A byte-level BPE pre-tokenizer never joins a non-space character to the white
-space that follows it, nor a letter to a mark or digit. Text can therefore be cut into pieces (one optional
-space or line break and the characters up to the next white space) whose
-encodings, joined, equal the encoding of the whole text. Pieces repeat, so a
-bounded memory of encoded pieces replaces most of the encoding work.
+space that follows it, nor a letter to a mark or digit. Text can therefore be cut
+into pieces (one optional space or line break and the characters up to the next
+white space) whose encodings, joined, equal the encoding of the whole text.
+Pieces repeat, so a bounded memory of encoded pieces replaces most of the
+encoding work.
 """
 
 from __future__ import annotations

@@ -92,7 +92,7 @@ def fit_scorer(texts: list[str], good: np.ndarray, passes: int = 12, rate: float
 def score_quality(docs: DataFrame, sample: int = 4000) -> DataFrame:
     """docs with quality (0 to 1) and weak_label (what the heuristics alone
     say). The heuristics vote on all documents; the scorer learns from about
-    `sample` of them, chosen by a hash of the id."""
+    `sample` of them, chosen by a hash of the id, or of the text if there is none."""
 
     def vote(batches):
         for batch in batches:
@@ -109,7 +109,8 @@ def score_quality(docs: DataFrame, sample: int = 4000) -> DataFrame:
     _, good = estimate(codes[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3 - 1, counts)
     label = dict(zip(codes.tolist(), good.tolist()))
     share = min(1.0, sample / counts.sum())
-    drawn = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    own = F.when(F.col("doc_id").isNull(), F.col("text"))  # tells rows without an id apart
+    drawn = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id", own, F.lit(17)), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
     texts = [r["text"] or "" for r in drawn.orderBy("doc_id").collect()]
     code = lambda t: int((np.array(votes(t)) + 1) @ 3 ** np.arange(len(HEURISTICS)))
     weights = fit_scorer(texts, np.array([label[code(t)] for t in texts]))

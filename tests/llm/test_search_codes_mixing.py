@@ -9,8 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cohortforge.llm import lexical_search, metric_trees, mixing, queries, vector_codes
+from cohortforge.llm import bpe, language, lexical_search, metric_trees, mixing, neighbours, queries, toxicity, vector_codes
 from tests.llm.test_corpus_operators import prose
 
 DOCS = "doc_id long, source string, text string, rank int, score string, copies int"
@@ -135,3 +136,20 @@ def test_mix_meets_its_targets_in_whole_copies(spark):
         assert abs(taken[x["source"]] - x["target"]) <= largest[x["source"]] / 2 + 1
     assert sorted(map(str, mixing.mix_sources(frame(spark, rows[::-1])).collect())) == sorted(map(str, got))
     assert mixing.mix_sources(frame(spark, rows).limit(0)).count() == 0
+
+
+def test_empty_tables_give_no_rows(spark):
+    docs = frame(spark, [(1, "a", "x")]).limit(0)
+    ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    assert bpe.decode(bpe.encode(docs, ranks), ranks).count() == 0
+    assert language.identify(docs, language.learn_profiles(docs.withColumn("lang", F.lit("en")))).count() == 0
+    texts, labels = toxicity.labelled_sample(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert texts == [] and toxicity.score(docs, toxicity.GatedNetwork()).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(vectors, F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_repeated_vectors_are_found_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 0.1]), (1, [1.0, 0.1]), (2, [0.0, 1.0])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [(r["rank"], r["vec_id"]) for r in found.orderBy("rank").collect()] == [(1, 1), (2, 2)]
