@@ -31,11 +31,15 @@ from ..functions import exprs as X
 from ..sources import tables as T
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 1 << 30  # Parquet bytes of a micro-batch, about
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A table read as a stream of its Parquet files, typed as in batch jobs.
 
-    A table stored as one file is one micro-batch; a folder of files arrives
-    files_per_batch files at a time."""
+    Waiting files arrive together, up to batch_bytes (or one larger file) at a
+    time. Every micro-batch has a fixed cost for its plan and its saved progress,
+    so their number must follow the size of the table, not the number of its files."""
     spec = T.ALL_TABLES[name]
     path = T.table_path(data_dir, name)
     table = spark.read.parquet(path)
@@ -44,9 +48,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         raise T.MissingInputError(f"{name}: no files at {path}")
     # A folder's files have names of their own; Spark lists them, whatever store they are in.
     if os.path.basename(files[0]) != os.path.basename(path):
-        raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        raw = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
     else:
-        raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        raw = (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
                .option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path)))
     return T.conform(raw, spec)
 

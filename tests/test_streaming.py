@@ -56,6 +56,15 @@ def test_folder_table_under_a_url_and_repeated_delivery(spark, small_dir):
     assert_same_rows(J.diagnoses_stream_category_counts(spark, f"file://{data}", work), [r.asDict() for r in first])
 
 
+@pytest.mark.parametrize("job, table", [(J.admissions_daily_stream, "icu_admissions")])
+def test_small_files_arrive_together(spark, small_dir, job, table):
+    data, work = tempfile.mkdtemp(prefix="stream-table-"), tempfile.mkdtemp(prefix="stream-work-")
+    spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).repartition(6).write.parquet(f"{data}/{table}.parquet")
+    got = job(spark, data, work)
+    assert_same_rows(got, [r.asDict() for r in job(spark, small_dir, tempfile.mkdtemp(prefix="stream-one-")).collect()])
+    assert [name for name in os.listdir(f"{work}/changes") if name.startswith("batch=")] == ["batch=0"]
+
+
 def test_delivered_ids_are_kept_as_ranges():
     draw, seen = np.random.default_rng(8), set()
     first = end = np.zeros(0, np.int64)
