@@ -56,7 +56,8 @@ def test_folder_table_under_a_url_and_repeated_delivery(spark, small_dir):
     assert_same_rows(J.diagnoses_stream_category_counts(spark, f"file://{data}", work), [r.asDict() for r in first])
 
 
-@pytest.mark.parametrize("job, table", [(J.admissions_daily_stream, "icu_admissions"), (J.diagnoses_stream_category_counts, "icu_diagnoses")])
+@pytest.mark.parametrize("job, table", [(J.admissions_daily_stream, "icu_admissions"), (J.diagnoses_stream_category_counts, "icu_diagnoses"),
+                                        (J.admissions_stream_latest, "icu_admissions")])
 def test_small_files_arrive_together(spark, small_dir, job, table):
     data, work = tempfile.mkdtemp(prefix="stream-table-"), tempfile.mkdtemp(prefix="stream-work-")
     spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).repartition(6).write.parquet(f"{data}/{table}.parquet")
