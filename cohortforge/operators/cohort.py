@@ -83,29 +83,29 @@ def similar_patients(profiles: DataFrame, candidates: DataFrame, k: int = 10, ag
     label, have the same gender and an age within the band.
 
     Candidates are first cut to the k smallest ids per (gender, label, age)
-    cell: any of a profile's top k is among the top k of a cell it matches,
-    because every member of such a cell matches the profile. Each profile
-    then meets at most k rows per (label, age) cell in its band, so no group
-    of all matching pairs is ever formed."""
-    cells = candidates.select(
-        "gender", F.explode(F.array_distinct("diagnoses")).alias("label"), "age", "patient_id"
-    ).where(F.col("gender").isNotNull() & F.col("age").isNotNull())
+    cell, then per (gender, label) and band of ages: every member of such a
+    band matches the profile, so any of a profile's top k is among the top k of
+    a band it matches. Profiles with the same gender, age and labels have the
+    same answer, which is found once and joined back. So what a task holds
+    depends on the kinds of profiles, not on the number of matching pairs."""
+    def first_ids(ids: Column) -> Column:
+        return F.slice(F.array_sort(ids), 1, k)
+
+    known = F.col("gender").isNotNull() & F.col("age").isNotNull()
+    cells = candidates.where(known).select("gender", F.explode(F.array_distinct("diagnoses")).alias("label"), "age", "patient_id")
     w = Window.partitionBy("gender", "label", "age").orderBy("patient_id")
-    cells = cells.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
-    offsets = F.sequence(F.lit(-age_band), F.lit(age_band))
-    probes = profiles.select(
-        F.col("patient_id").alias("profile_id"), "gender",
-        F.explode(F.array_distinct("diagnoses")).alias("label"),
-        F.explode(offsets).alias("_d"), "age",
-    ).where(F.col("gender").isNotNull() & F.col("age").isNotNull())
-    probes = probes.select("profile_id", "gender", "label", (F.col("age") + F.col("_d")).alias("age"))
-    hits = probes.join(cells, ["gender", "label", "age"]).select("profile_id", "patient_id").distinct()
-    wr = Window.partitionBy("profile_id").orderBy("patient_id")
-    return (
-        hits.withColumn("rank", F.row_number().over(wr).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("profile_id", "rank", "patient_id")
-    )
+    cells = cells.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
+    ages = F.sequence(F.col("age") - age_band, F.col("age") + age_band)
+    bands = cells.select("gender", "label", F.explode(ages).alias("age"), "patient_id")
+    bands = bands.groupBy("gender", "label", "age").agg(first_ids(F.collect_set("patient_id")).alias("ids"))
+    # An id that comes with several rows is matched by any of them.
+    traits = F.struct("gender", "age", F.array_sort(F.array_distinct("diagnoses")).alias("labels"))
+    asked = profiles.where(known).groupBy(F.col("patient_id").alias("profile_id")).agg(F.array_sort(F.collect_set(traits)).alias("kind"))
+    kinds = asked.select("kind").distinct().select("kind", F.explode("kind").alias("one"))
+    kinds = kinds.select("kind", "one.gender", "one.age", F.explode("one.labels").alias("label"))
+    best = kinds.join(bands, ["gender", "label", "age"]).groupBy("kind").agg(first_ids(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
+    return asked.join(best, "kind").select("profile_id", F.posexplode("ids").alias("_p", "patient_id")).select(
+        "profile_id", (F.col("_p") + 1).cast("int").alias("rank"), "patient_id")
 
 
 def dedupe_rows(df: DataFrame, key: str = "patient_id") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,18 @@ def test_similar_patients_and_filters(spark, patients):
     either = cohort.CohortSpec(diagnoses=("diabetes", "renal"), age_min=50, gender="male")
     ids = lambda spec: sorted(r.patient_id for r in cohort.filter_cohort(patients, spec).select(F.col("patient_id")).collect())
     assert ids(both) == ["b"] and ids(either) == ["b", "d"]
+
+
+def test_similar_patients_equal_all_pairs(spark):
+    draw, labels = random.Random(5), ["CANCER", "DIABETES", "RENAL"]
+    row = lambda i: (f"id{i:03d}", draw.choice((30, 38, 60, 75)), draw.choice("fm"), draw.sample(labels, draw.randint(1, 2)))
+    asked, others = [row(i) for i in range(60)], [row(i) for i in range(80)]
+    asked += [(f"id{i:03d}", *row(i)[1:]) for i in range(5)]  # an id with two different rows
+    others += others[:40]  # rows that come twice must not take another's place
+    kind = "patient_id string, age int, gender string, diagnoses array<string>"
+    want = set()
+    for profile in {a[0] for a in asked}:
+        near = {o[0] for a in asked if a[0] == profile for o in others if a[2] == o[2] and abs(a[1] - o[1]) <= 10 and set(a[3]) & set(o[3])}
+        want |= {(profile, rank, found) for rank, found in enumerate(sorted(near)[:4], 1)}
+    got = cohort.similar_patients(spark.createDataFrame(asked, kind), spark.createDataFrame(others, kind), k=4)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
