@@ -17,6 +17,13 @@ def _values(spark, rows, schema, column):
     return [r[0] for r in spark.createDataFrame(rows, schema).select(column).collect()]
 
 
+def test_category_bits_find_their_label_once(spark):
+    names = [*vocab.CATEGORIES, "UNKNOWN", None]
+    want = [X.label_bit(c) if c in vocab.CATEGORIES else 0 for c in names]
+    assert _values(spark, [(c,) for c in names], "label string", X.category_bit("label")) == want
+    assert str(X.category_bit(F.col("costly_label"))).count("costly_label") == 1
+
+
 def test_comorbidity_and_risk(spark):
     specific = [c for c in vocab.CATEGORIES if c != "OTHER"]
     sets = [([],), (["OTHER"],), (["CANCER", "SEPSIS"],), (specific,)]
