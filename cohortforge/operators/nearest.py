@@ -1,8 +1,9 @@
 """Distance from each row of one table to the closest row of another.
 
 The target rows are cut into cells by a k-d tree: each cell is halved at the
-median of its widest column, so the number of cells grows with the table while
-a cell keeps its size. Every query first searches the cell whose bounding box is
+median of the column that two groups describe best, so the number of cells grows
+with the table while a cell keeps its size. A flag splits into two groups without
+any spread, so the boxes around the cells become tight. Every query first searches the cell whose bounding box is
 nearest, which gives it a distance to beat, and then only those cells whose box
 is nearer than that. Within a cell the same splits, down to small blocks, decide
 which rows are compared at all. So the rows compared per query depend on how
@@ -29,7 +30,7 @@ from ..session import checkpoint_root, materialize
 from .ranks import counted_quantiles
 
 CELL_ROWS = 50_000  # target rows of a cell, about
-BLOCK_ROWS = 64  # target rows of a block within a cell, at most
+BLOCK_ROWS = 512  # target rows of a block within a cell, at most
 QUERY_ROWS = 50_000  # queries of a cell that one task takes, about
 SAMPLE_ROWS = 100_000  # rows that the splits into cells are taken from, about
 
@@ -54,6 +55,16 @@ def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def column_to_split(values: np.ndarray) -> int:
+    """The column whose squared deviations fall most when its rows are parted at the mean."""
+    away = values - values.mean(0)
+    above = away > 0
+    n, total = above.sum(0), np.where(above, away, 0).sum(0)
+    rest = len(values) - n
+    gain = np.where((n > 0) & (rest > 0), total**2 * len(values) / np.maximum(n * rest, 1), 0)
+    return int((gain if gain.any() else values.max(0) - values.min(0)).argmax())
+
+
 def split_into_cells(data: np.ndarray, size: float) -> tuple[np.ndarray, ...]:
     """Splits of data into cells of at most `size` rows, as arrays (column, value, lower, upper).
     Rows up to the value go to the lower branch. A branch is another split, or ~cell."""
@@ -62,7 +73,7 @@ def split_into_cells(data: np.ndarray, size: float) -> tuple[np.ndarray, ...]:
     def grow(rows: np.ndarray) -> int:
         nonlocal cells
         values = data[rows]
-        column = int((values.max(0) - values.min(0)).argmax()) if len(rows) > size else 0
+        column = column_to_split(values) if len(rows) > size else 0
         if len(rows) > size and (spread := values[:, column]).min() < spread.max():
             middle = np.median(spread)
             cut = middle if middle < spread.max() else spread[spread < middle].max()

@@ -176,6 +176,17 @@ def test_closest_record_against_brute_force(spark, exact, monkeypatch):
         assert got.dcr_mean <= best.mean() * 1.1
 
 
+def test_closest_record_compares_few_rows_when_most_columns_are_flags():
+    rng = np.random.default_rng(7)
+    flags = (rng.random((20_000, 12)) < 0.2) * 2.5
+    real = np.hstack([rng.exponential(size=(20_000, 6)), flags])
+    queries = real[:300] + rng.normal(scale=0.5, size=(300, 18))
+    best, pairs = N.closest_in_cell(real, queries, np.full(300, np.inf))
+    want = [((real - q) ** 2).sum(1).min() for q in queries]
+    assert best == pytest.approx(want)
+    assert pairs < 0.1 * len(real) * len(queries)
+
+
 def test_rank_auc_counts_pairs(spark):
     rng = np.random.default_rng(6)
     rows = [(float(rng.integers(0, 12)), bool(rng.integers(0, 2))) for _ in range(200)]
