@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions import vocab
 from cohortforge.operators import compare, repair, sampling
-from cohortforge.plans import combine, episodes
+from cohortforge.plans import combine, episodes, evaluate
 
 from .conftest import assert_same_rows, duck_rows
 
@@ -62,3 +62,15 @@ def test_perturbing_leaves_the_request_size_alone(spark):
     rows = repair.perturb_numeric(df, 3).collect()
     assert {r["requested"] for r in rows} == {111}
     assert sum(r["comorbidity_score"] == 5 for r in rows) == 200  # small noise rounds back
+
+
+def test_scorecard_cleans_the_real_rows_once(spark, monkeypatch):
+    cleaned = []
+    rows = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "patient_id string, age double")
+    monkeypatch.setattr(evaluate, "real_features", lambda *_: cleaned.append(1) or rows)
+    monkeypatch.setattr(evaluate.S, "raw_rows", lambda *_: rows)
+    monkeypatch.setattr(evaluate.S, "repaired_rows", lambda *_: rows)
+    clinical = spark.createDataFrame([(0.0, 3, 0.0, 0.0)], "age_gap double, checks_passed int, mortality_gap double, icu_gap double")
+    monkeypatch.setattr(compare, "clinical_validity", lambda *_: clinical)
+    row = evaluate.evaluation_scorecard(spark, "").first()
+    assert (row.statistical, row.clinical, row.privacy, len(cleaned)) == (1.0, 1.0, 0.0, 1)
