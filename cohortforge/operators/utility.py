@@ -49,8 +49,9 @@ def mortality_utility(real: DataFrame, synth: DataFrame, seed: int = 42, trees:
     syn = assemble.transform(model_rows(synth))
 
     def scores(train_df):
+        # Each row keeps its node of every tree, so no level of the trees walks them anew from the root.
         rf = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, labelCol="label",
-                                    featuresCol="features")
+                                    featuresCol="features", cacheNodeIds=True)
         pred = rf.fit(train_df).transform(test)
         acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(pred)
         f1 = MulticlassClassificationEvaluator(metricName="weightedFMeasure").evaluate(pred)

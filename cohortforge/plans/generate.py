@@ -145,12 +145,13 @@ def synth_evaluate(spark, data_dir):
     n = feats.count()
     path = work_dir(spark, "synth_evaluate")
     G.sample(spark, model, n).write.parquet(os.path.join(path, "sampled"))
-    synth = R.repair_synthetic(spark.read.parquet(os.path.join(path, "sampled")).drop("diagnoses"))
-    ks = C.compare_ks(feats, synth)
+    # Every metric reads the repaired rows several times, and the grade reads three of the metrics again.
+    synth = materialize(R.repair_synthetic(spark.read.parquet(os.path.join(path, "sampled")).drop("diagnoses")))
+    ks = materialize(C.compare_ks(feats, synth))
     cat = C.compare_categories(feats, synth)
     corr = C.compare_correlations(feats, synth)
-    clin = C.clinical_validity(feats, synth)
-    dcr = N.closest_record(feats, synth, C.shared_numeric(feats, synth))
+    clin = materialize(C.clinical_validity(feats, synth))
+    dcr = materialize(N.closest_record(feats, synth, C.shared_numeric(feats, synth)))
     util = U.mortality_utility(feats, synth, SEED)
     card = C.scorecard(ks, clin, dcr)
     parts = [

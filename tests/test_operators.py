@@ -10,6 +10,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from cohortforge.functions import exprs as X
@@ -17,6 +18,7 @@ from cohortforge.operators import compare as C
 from cohortforge.operators import nearest as N
 from cohortforge.operators import repair as R
 from cohortforge.operators import sampling as S
+from cohortforge.operators import utility as U
 from cohortforge.operators.reports import pairwise_pearson
 from cohortforge.plans import generate
 
@@ -200,3 +202,13 @@ def test_rank_auc_counts_pairs(spark):
 def test_an_audit_finds_copied_rows(spark, data_root):
     row = generate.membership_inference(spark, os.path.join(data_root, "sf0.001")).first()
     assert row.drawn == row.members and row.control_auc >= 0.95 and 0.3 < row.auc < row.control_auc
+
+
+def test_forests_keep_the_nodes_of_their_rows(spark, monkeypatch):
+    kept, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda forest, rows: kept.append(forest.getCacheNodeIds()) or fit(forest, rows))
+    old = F.col("id") % 2
+    rows = spark.range(200).select(F.col("id").cast("string").alias("patient_id"), *[(old * 50).alias(c) for c in U.FEATURES], old.alias("mortality"))
+    row = U.mortality_utility(rows, rows, trees=3, max_depth=2).first()
+    assert (row.test_rows, row.real_accuracy, row.synth_accuracy, row.utility) == (60, 1.0, 1.0, 1.0)
+    assert kept == [True, True]
